@@ -9,6 +9,7 @@ fresh folder below ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens import tables as t
 from ledgerlens.operators import categories, compare, filters, habits, installments, merchants, spend
@@ -218,3 +219,249 @@ def future_commitment_by_month(spark, data_dir, limit: float = BUDGET_LIMIT):
 def next_month_commitment(spark, data_dir, limit: float = BUDGET_LIMIT):
     return installments.next_month_commitment(
         installments.future_installments(shaped_ledger(spark, data_dir)), limit)
+
+
+# --- display, exports and report tables ------------------------------------------------------
+
+def transactions_table(spark, data_dir):
+    from ledgerlens.plans import reports
+    return reports.transactions_table(shaped_ledger(spark, data_dir))
+
+
+def format_amounts(spark, data_dir):
+    from ledgerlens.plans import reports
+    return reports.format_amounts(shaped_ledger(spark, data_dir))
+
+
+def export_selection_csv(spark, data_dir, out_path: str | None = None):
+    """All months, net rows: writes the CSV file and returns the exported rows."""
+    from ledgerlens.plans import reports
+    from ledgerlens.session import new_work_dir
+    shaped = shaped_ledger(spark, data_dir)
+    rows = reports.export_rows(shaped, filters.FilterSpec(months=None, tx_type="net"))
+    reports.write_export_csv(rows, out_path or f"{new_work_dir(spark, 'export')}/selection.csv")
+    return rows
+
+
+def invoice_month_report(spark, data_dir, limit: float = BUDGET_LIMIT):
+    from ledgerlens.plans import reports
+    return reports.invoice_month_report(shaped_ledger(spark, data_dir), limit)
+
+
+def attention_insights(spark, data_dir, limit: float = BUDGET_LIMIT):
+    from ledgerlens.plans import reports
+    return reports.attention_insights(shaped_ledger(spark, data_dir), limit)
+
+
+def dashboard_overview(spark, data_dir):
+    from ledgerlens.plans import views
+    return views.as_sections(views.dashboard_overview(shaped_ledger(spark, data_dir)))
+
+
+def category_detail(spark, data_dir, category: str | None = None):
+    from ledgerlens.plans import views
+    return views.as_sections(views.category_detail(shaped_ledger(spark, data_dir), category))
+
+
+def watchlist_and_trend_views(spark, data_dir):
+    from ledgerlens.plans import views
+    return views.as_sections(views.watchlist_and_trend_views(shaped_ledger(spark, data_dir)))
+
+
+# --- invoice ingest ----------------------------------------------------------------------------
+
+def _files(spark, data_dir):
+    return t.read_table(spark, data_dir, t.INVOICE_FILES)
+
+
+def parse_invoice_files(spark, data_dir):
+    from ledgerlens.sources.invoices import parse_invoice_contents
+    return parse_invoice_contents(_files(spark, data_dir)).select(
+        "upload_id", "line_no", "source_file", "invoice_date", "raw_date", "raw_id", "raw_portador",
+        "raw_cost", "raw_installment")
+
+
+def invoice_header_roles(spark, data_dir):
+    from ledgerlens.sources.invoices import invoice_header_roles as roles
+    return roles(_files(spark, data_dir))
+
+
+def clean_raw_lines(spark, data_dir):
+    from ledgerlens.operators.bronze import clean_raw_lines as clean
+    return clean(t.read_table(spark, data_dir, t.RAW_LINES))
+
+
+def bronze_row_key(spark, data_dir):
+    from ledgerlens.operators.bronze import clean_raw_lines as clean, with_row_key
+    return with_row_key(clean(t.read_table(spark, data_dir, t.RAW_LINES))).select("row_seq", "row_key")
+
+
+def import_batch_summary(spark, data_dir):
+    from ledgerlens.operators.ingest import import_batch_summary as summary
+    return summary(_files(spark, data_dir))
+
+
+def layer_store(spark, data_dir, label: str, schemas=None):
+    """A fresh layer store whose raw and silver layers start from the tables of ``data_dir``."""
+    from ledgerlens.session import new_work_dir
+    from ledgerlens.sources.layers import LayerStore
+    store = LayerStore(spark, new_work_dir(spark, label), schemas)
+    bases = {"raw": t.table_path(data_dir, t.RAW_LINES), "silver": t.table_path(data_dir, t.LEDGER)}
+    store.create(bases={k: v for k, v in bases.items() if k in store.schemas})
+    return store
+
+
+def ingest_invoice_batch(spark, data_dir):
+    from ledgerlens.operators.ingest import ingest_invoice_batch as ingest
+    files = _files(spark, data_dir).orderBy("upload_id")
+    return ingest(files, layer_store(spark, data_dir, "ingest"))
+
+
+# --- categorization ------------------------------------------------------------------------------
+
+def _bronze(spark, data_dir):
+    from ledgerlens.operators.bronze import clean_raw_lines as clean
+    return clean(t.read_table(spark, data_dir, t.RAW_LINES))
+
+
+def _dictionary(spark, data_dir):
+    from ledgerlens.sources.dictionary import load_term_dictionary as load
+    return load(t.read_table(spark, data_dir, t.TERM_LISTS))
+
+
+def load_term_dictionary(spark, data_dir):
+    return _dictionary(spark, data_dir)
+
+
+def dictionary_term_counts(spark, data_dir):
+    from ledgerlens.sources.dictionary import dictionary_term_counts as counts
+    return counts(_dictionary(spark, data_dir))
+
+
+def learn_dictionary_terms(spark, data_dir):
+    """Learn from the ledger's reasons; the new learned dictionary is written as a new file version."""
+    from ledgerlens.operators.categorize import learn_dictionary_terms as learn
+    from ledgerlens.session import new_work_dir
+    from ledgerlens.sources.dictionary import dictionary_json
+    learned = learn(_dictionary(spark, data_dir), t.read_table(spark, data_dir, t.LEDGER))
+    out = new_work_dir(spark, "dictionary")
+    dictionary_json(learned).write.text(f"{out}/learned")
+    return learned
+
+
+def history_category_match(spark, data_dir):
+    from ledgerlens.operators import categorize
+    return categorize.history_category_match(categorize.bronze_merchants(_bronze(spark, data_dir)),
+                                             t.read_table(spark, data_dir, t.LEDGER))
+
+
+def dictionary_category_match(spark, data_dir):
+    from ledgerlens.operators import categorize
+    return categorize.dictionary_category_match(categorize.bronze_merchants(_bronze(spark, data_dir)),
+                                                _dictionary(spark, data_dir))
+
+
+def match_merchants(spark, data_dir):
+    from ledgerlens.operators import categorize
+    return categorize.match_merchants(categorize.bronze_merchants(_bronze(spark, data_dir)),
+                                      t.read_table(spark, data_dir, t.LEDGER), _dictionary(spark, data_dir))
+
+
+def classifier_batches(spark, data_dir, batch_size: int = 25):
+    from ledgerlens.operators import categorize
+    return categorize.classifier_batches(match_merchants(spark, data_dir), batch_size)
+
+
+def _category_keys(spark, data_dir):
+    from ledgerlens.functions.lookups import category_labels
+    return [k for k, _, _ in category_labels(t.read_table(spark, data_dir, t.CATEGORY_LABELS))]
+
+
+def parse_classifier_replies(spark, data_dir):
+    from ledgerlens.sources.replies import parse_classifier_replies as parse
+    return parse(t.read_table(spark, data_dir, t.CLASSIFIER_REPLIES), _category_keys(spark, data_dir))
+
+
+def similarity_categorize_merchants(spark, data_dir):
+    from ledgerlens.operators import categorize
+    ledger = t.read_table(spark, data_dir, t.LEDGER)
+    unmatched = match_merchants(spark, data_dir).filter(F.col("categorized_by").isNull())
+    labelled = categorize.history_categories(ledger)
+    return categorize.similarity_categorize(unmatched, labelled)
+
+
+def replay_classifier(spark, data_dir):
+    """A classifier answering from the recorded replies: the latest reply naming each merchant."""
+    from ledgerlens.operators.categorize import latest_reply_categories
+    replies = t.read_table(spark, data_dir, t.CLASSIFIER_REPLIES)
+    answers = latest_reply_categories(parse_classifier_replies(spark, data_dir), replies)
+    return lambda chunk: chunk.select("id").join(answers, "id")
+
+
+def repopulate_silver(spark, data_dir, batch_size: int = 25):
+    from ledgerlens.operators.maintenance import bronze_of_raw
+    from ledgerlens.plans.refresh import REFRESH_SCHEMAS, repopulate_silver as rebuild
+    store = layer_store(spark, data_dir, "repopulate", REFRESH_SCHEMAS)
+    bronze = bronze_of_raw(t.read_table(spark, data_dir, t.RAW_LINES))
+    rebuild(store, bronze, t.read_table(spark, data_dir, t.LEDGER), _dictionary(spark, data_dir),
+            replay_classifier(spark, data_dir), batch_size)
+    return store.read("silver")
+
+
+# --- review and layer upkeep ---------------------------------------------------------------------
+
+def review_queue(spark, data_dir):
+    from ledgerlens.operators.review import review_queue as queue
+    return queue(t.read_table(spark, data_dir, t.LEDGER))
+
+
+def review_search(spark, data_dir, q: str = "atacad", category: str = "groceries"):
+    from ledgerlens.operators.review import review_search as search
+    return search(t.read_table(spark, data_dir, t.LEDGER), q, category)
+
+
+def pending_bronze_lines(spark, data_dir):
+    from ledgerlens.operators.review import pending_bronze_lines as pending
+    return pending(_bronze(spark, data_dir), t.read_table(spark, data_dir, t.LEDGER))
+
+
+def categorization_status(spark, data_dir):
+    from ledgerlens.operators.review import categorization_status as status
+    bronze = _bronze(spark, data_dir)
+    ledger = t.read_table(spark, data_dir, t.LEDGER)
+    return status(bronze, ledger, pending_bronze_lines(spark, data_dir), match_merchants(spark, data_dir))
+
+
+def apply_ledger_edits(spark, data_dir):
+    """Apply the edits and replace the stored silver layer with the result in one step."""
+    from ledgerlens.operators.maintenance import apply_ledger_edits as apply
+    store = layer_store(spark, data_dir, "edits")
+    edited = apply(store.read("silver"), t.read_table(spark, data_dir, t.LEDGER_EDITS))
+    store.replace("silver", edited.drop("edited"))
+    return edited.select("line_id", "id", "cost", "category", "motivation", "categorized_by", "edited")
+
+
+def dedup_layers(spark, data_dir):
+    from ledgerlens.operators.maintenance import dedup_layers_in_store
+    return dedup_layers_in_store(layer_store(spark, data_dir, "dedup"))
+
+
+def replace_silver_table(spark, data_dir):
+    from ledgerlens.operators.maintenance import dedup_silver
+    store = layer_store(spark, data_dir, "replace")
+    store.replace("silver", dedup_silver(store.read("silver")))
+    return store.read("silver")
+
+
+def create_layer_tables(spark, data_dir):
+    """Create the layers (raw and silver starting from the tables) and describe what they hold."""
+    store = layer_store(spark, data_dir, "layers")
+    parts = []
+    for layer in store.layers():
+        df = store.read(layer)
+        parts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(layer).alias("layer"), F.array(*[F.lit(c) for c in df.columns]).alias("columns"), "rows"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -60,3 +60,23 @@ SILVER_SCHEMA = T.StructType([
 ])
 
 LAYER_SCHEMAS = {"raw": RAW_SCHEMA, "bronze": BRONZE_SCHEMA, "silver": SILVER_SCHEMA}
+
+CATEGORY_MAP_SCHEMA = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("category", T.StringType()),
+    T.StructField("motivation", T.StringType()),
+    T.StructField("categorized_by", T.StringType()),
+])
+
+DICTIONARY_SCHEMA = T.StructType([
+    T.StructField("category", T.StringType()),
+    T.StructField("term", T.StringType()),
+    T.StructField("cat_pos", T.IntegerType()),
+    T.StructField("term_pos", T.IntegerType()),
+])
+
+# Silver rebuilt from bronze: bronze columns plus the category assignment.
+REBUILT_SILVER_SCHEMA = T.StructType(
+    [f for f in BRONZE_SCHEMA.fields if f.name not in ("row_key", "invoice_month")]
+    + [T.StructField("category", T.StringType()), T.StructField("motivation", T.StringType()),
+       T.StructField("categorized_by", T.StringType())])
