@@ -80,3 +80,11 @@ REBUILT_SILVER_SCHEMA = T.StructType(
     [f for f in BRONZE_SCHEMA.fields if f.name not in ("row_key", "invoice_month")]
     + [T.StructField("category", T.StringType()), T.StructField("motivation", T.StringType()),
        T.StructField("categorized_by", T.StringType())])
+
+INGEST_REPORT_SCHEMA = T.StructType([
+    T.StructField("upload_id", T.LongType()),
+    T.StructField("source_file", T.StringType()),
+    T.StructField("lines", T.LongType()),
+    T.StructField("inserted", T.LongType()),
+    T.StructField("skipped", T.LongType()),
+])
