@@ -40,9 +40,9 @@ def label_of(category: Column, labels: list[tuple[str, str, int]]) -> Column:
     return F.try_element_at(F.create_map(*pairs), category)
 
 
-def is_payment(merchant: Column) -> Column:
+def is_payment(merchant: Column, upper: Column | None = None) -> Column:
     """A card payment: the merchant text holds one of the payment words, any case."""
-    upper = F.upper(merchant)
+    upper = F.upper(merchant) if upper is None else upper
     cond = None
     for word in PAYMENT_WORDS:
         c = F.instr(upper, word) > 0
@@ -63,9 +63,12 @@ def alias_rules(aliases: DataFrame) -> list[tuple[str, str]] | None:
     return rules if len(rules) <= MAX_LITERAL_ROWS else None
 
 
-def canonical_of(merchant: Column, rules: list[tuple[str, str]]) -> Column:
-    """Canonical name of the first rule whose pattern occurs in the merchant text (any case), else null."""
-    upper = F.upper(merchant)
+def canonical_of(merchant: Column, rules: list[tuple[str, str]], upper: Column | None = None) -> Column:
+    """Canonical name of the first rule whose pattern occurs in the merchant text (any case), else null.
+
+    ``upper`` may pass an already upper-cased merchant column to avoid recomputing it per rule.
+    """
+    upper = F.upper(merchant) if upper is None else upper
     expr = None
     for pattern, canonical in rules:
         cond = F.instr(upper, pattern) > 0

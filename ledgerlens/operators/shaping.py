@@ -73,18 +73,31 @@ def normalized_category(category: F.Column, keys: list[str]) -> F.Column:
 
 
 def shape_ledger(ledger: DataFrame, labels: DataFrame, aliases: DataFrame) -> DataFrame:
-    """The shaped ledger (one row per kept silver line) with the columns of ``SHAPED_COLUMNS``."""
+    """The shaped ledger (one row per kept silver line) with the columns of ``SHAPED_COLUMNS``.
+
+    The canonical merchant and its upper-case form are computed once per
+    line in a projection below the repeat removal; payment flags then read
+    that column, so the alias rules are never evaluated twice for a line.
+    """
     dims = lookups.category_labels(labels)
     keys = [k for k, _, _ in dims]
-    df = canonical_merchant(dedup_charges(ledger), aliases)
+    rules = lookups.alias_rules(aliases)
+    if rules is not None:
+        df = ledger.withColumn("_uid", F.upper("id"))
+        df = df.withColumn("_canon", F.coalesce(lookups.canonical_of(F.col("id"), rules, F.col("_uid")), F.col("id")))
+    else:
+        df = with_canonical(ledger, aliases, "id", "_canon").withColumn(
+            "_canon", F.coalesce(F.col("_canon"), F.col("id")))
+    df = dedup_charges(df).withColumn("_cu", F.upper("_canon"))
     category = normalized_category(F.col("category"), keys)
-    payment = lookups.is_payment(F.col("id"))
+    payment = lookups.is_payment(F.col("_canon"), F.col("_cu"))
     shaped = df.select(
-        "line_id", "date", "date_buy", "id",
+        "line_id", "date", "date_buy", F.col("_canon").alias("id"),
         F.coalesce(F.trim("source_debt"), F.lit("")).alias("holder"),
         "cost", "installment", "total_installments", "source_file",
         category.alias("category"),
         "motivation", "categorized_by",
+        payment.alias("is_payment"),
     )
     return shaped.select(
         "line_id", "date", "date_buy", "id", "holder", "cost", "installment", "total_installments",
@@ -96,8 +109,8 @@ def shape_ledger(ledger: DataFrame, labels: DataFrame, aliases: DataFrame) -> Da
         F.date_format("date", "yyyy-MM").alias("year_month"),
         F.date_format("date_buy", "yyyy-MM").alias("buy_year_month"),
         ((F.col("total_installments") > 1) | (F.col("installment") > 0)).alias("is_installment"),
-        payment.alias("is_payment"),
-        ((F.col("cost") < 0) & ~payment).alias("is_refund"),
+        "is_payment",
+        ((F.col("cost") < 0) & ~F.col("is_payment")).alias("is_refund"),
         F.date_format("date_buy", "EEEE").alias("day_of_week"),
         F.dayofmonth("date_buy").alias("day"),
     )
