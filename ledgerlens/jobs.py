@@ -292,6 +292,7 @@ def clean_raw_lines(spark, data_dir):
 
 
 def bronze_row_key(spark, data_dir):
+    """Identity key of every bronze line (row_seq, row_key)."""
     from ledgerlens.operators.bronze import clean_raw_lines as clean, with_row_key
     return with_row_key(clean(t.read_table(spark, data_dir, t.RAW_LINES))).select("row_seq", "row_key")
 

@@ -19,14 +19,28 @@ def _partitions(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Write the range-partitioned rows once to the shared checkpoint folder.
+
+    The rows and the per-partition counts must come from the same
+    partitioning; a reliable checkpoint guarantees it (two evaluations of
+    the range exchange could sample different bounds) and cuts the lineage.
+    """
+    from ledgerlens.session import checkpoint_root
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
 def global_row_number(df: DataFrame, order: list[Column], name: str = "position",
                       partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order`` (which should be a total order)."""
     n = partitions or _partitions(df)
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_mid", F.monotonically_increasing_id()))
-    ranged = ranged.withColumn("_part", F.shiftright("_mid", _ROW_BITS)) \
-                   .withColumn("_local", F.col("_mid").bitwiseAND((1 << _ROW_BITS) - 1))
+    ranged = _materialize(ranged.withColumn("_part", F.shiftright("_mid", _ROW_BITS))
+                          .withColumn("_local", F.col("_mid").bitwiseAND((1 << _ROW_BITS) - 1)))
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
@@ -41,7 +55,7 @@ def running_sum(df: DataFrame, order: list[Column], value: str, name: str = "run
                 partitions: int | None = None) -> DataFrame:
     """Add ``name`` = sum of ``value`` over all rows up to and including this one in ``order``."""
     n = partitions or _partitions(df)
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    ranged = _materialize(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()))
     local = ranged.withColumn(
         "_local", F.sum(value).over(Window.partitionBy("_part").orderBy(*order)
                                     .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
