@@ -466,3 +466,17 @@ def create_layer_tables(spark, data_dir):
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def refresh_all_layers(spark, data_dir):
+    """Nightly run over the tables of ``data_dir``; returns (step, layer, rows) per write."""
+    from ledgerlens.plans.refresh import REFRESH_SCHEMAS, nightly_refresh
+    from ledgerlens.sources.layers import LayerStore
+    store = layer_store(spark, data_dir, "refresh")
+    rebuild = LayerStore(spark, f"{store.root}/rebuild", REFRESH_SCHEMAS)
+    rebuild.create()
+    report = nightly_refresh(
+        store, rebuild, _files(spark, data_dir).orderBy("upload_id"), t.read_table(spark, data_dir, t.LEDGER_EDITS),
+        t.read_table(spark, data_dir, t.CATEGORY_LABELS), t.read_table(spark, data_dir, t.MERCHANT_ALIASES),
+        _dictionary(spark, data_dir), replay_classifier(spark, data_dir))
+    return spark.createDataFrame(report, "step string, layer string, rows long")
