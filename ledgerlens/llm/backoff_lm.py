@@ -23,6 +23,7 @@ text, which has just the end.  Rows with a null id are left out.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -65,6 +66,15 @@ def _named(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     return names, place, sizes, np.repeat(~table.column("held_out").to_numpy(), sizes)
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Most counts are 0 or 1 and take next to no room when compressed."""
+    return zlib.compress(counts.astype(np.uint64).tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data), dtype=np.uint64)
+
+
 def _cuts(names: np.ndarray, ranges: int) -> np.ndarray:
     """Borders of the hash ranges in ascending hashes."""
     borders = [(i << 64) // ranges for i in range(1, ranges)]
@@ -110,25 +120,25 @@ def score_texts(docs: DataFrame, group_bytes: int = 8 << 20, prior: float = PRIO
     def name(table: pa.Table) -> pa.Table:
         names, place, sizes, train = _named(table)
         learned = np.concatenate([train, train[np.cumsum(sizes) - 1], train])
-        counts = np.bincount(place, weights=learned, minlength=len(names)).astype(np.uint32)
+        counts = np.bincount(place, weights=learned, minlength=len(names))
         cuts = _cuts(names, groups)
         return pa.table({"group": pa.array([table.column("group")[0].as_py()] * groups, pa.int32()), "range": pa.array(range(groups), pa.int32()),
                          "names": pa.array([names[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                         "counts": pa.array([counts[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
+                         "counts": pa.array([_packed(counts[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())})
 
     def add_up(table: pa.Table) -> pa.Table:
         names = [np.frombuffer(x, dtype=np.uint64) for x in table.column("names").to_pylist()]
-        counts = np.concatenate([np.frombuffer(x, dtype=np.uint32) for x in table.column("counts").to_pylist()])
+        counts = np.concatenate([_unpacked(x) for x in table.column("counts").to_pylist()])
         _, place = np.unique(np.concatenate(names), return_inverse=True)
-        sums = np.bincount(place, weights=counts).astype(np.uint64)[place] if len(place) else place
+        sums = np.bincount(place, weights=counts)[place] if len(place) else place
         ends = np.cumsum([len(x) for x in names])
         return pa.table({"group": table.column("group"), "range": table.column("range"),
-                         "sums": pa.array([sums[b - len(x):b].astype(np.uint64).tobytes() for x, b in zip(names, ends)], pa.binary())})
+                         "sums": pa.array([_packed(sums[b - len(x):b]) for x, b in zip(names, ends)], pa.binary())})
 
     def read(texts: pa.Table, answers: pa.Table) -> pa.Table:
         _, place, sizes, _ = _named(texts)
         answers = answers.sort_by("range")
-        counts = np.frombuffer(b"".join(answers.column("sums").to_pylist()), dtype=np.uint64).astype(np.float64)
+        counts = np.concatenate([_unpacked(x) for x in answers.column("sums").to_pylist()]).astype(np.float64)
         steps, heads = int(sizes.sum()), np.cumsum(sizes) - sizes
         seen = counts[place[:steps]]
         state = np.roll(seen, 1)
