@@ -62,7 +62,7 @@ def _with_templates(pages: DataFrame) -> DataFrame:
         pages = saved(pages.withColumn("segment", segment))
         children = pages.groupBy("host", "branch", "segment").agg(F.count(F.lit(1)).alias("n"))
         parents = children.groupBy("host", "branch").agg(F.sum("n").alias("all"))
-        named = (children.join(parents, ["host", "branch"]).where(F.col("n") >= F.greatest(F.lit(2.0), NAMED_SHARE * F.col("all")))
+        named = (children.where("n > 1").join(parents, ["host", "branch"]).where(F.col("n") >= NAMED_SHARE * F.col("all"))
                  .groupBy("host", "branch").agg(F.collect_list("segment").alias("names")))  # 1 / NAMED_SHARE at most
         step = F.when(F.col("segment") == "", F.lit("")).when(F.array_contains("names", F.col("segment")), F.concat(F.lit("/"), "segment")).otherwise(F.lit("/*"))
         pages = (pages.join(named, ["host", "branch"], "left")
