@@ -40,7 +40,7 @@ _NEVER = 1 << 40  # rank of a pair that never merges
 class MergeTransducer:
     """Encodes the pieces of split texts; caches are emptied when they reach their bound."""
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 200_000, max_pieces: int = 800_000):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 300_000, max_pieces: int = 1_200_000):
         self.ranks, self.max_states, self.max_pieces = ranks, max_states, max_pieces
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.children: list[dict[int, int]] = [{}]
@@ -57,7 +57,7 @@ class MergeTransducer:
                         self.children.append({})
                         self.ending.append(-1)
                 self.ending[node] = rank
-        self.follows: dict[tuple[int, int], bool] = {}
+        self.follows: dict[int, bool] = {}  # token before << 32 | token
         self.pieces: dict[str, bytes] = {}
         self._restart()
 
@@ -90,8 +90,6 @@ class MergeTransducer:
         Undo the merges that made the two tokens, latest first, and look each time whether the
         parts at the border would have merged with each other before the merge undone last.
         """
-        if (known := self.follows.get((before, token))) is not None:
-            return known
         left, right, limit, apart = self.tokens[before], self.tokens[token], _NEVER, True
         while apart := self.ranks.get(left + right, _NEVER) >= limit:
             if len(left) == 1 and len(right) == 1:
@@ -104,17 +102,22 @@ class MergeTransducer:
                 limit, right = rank_right + 1, right[:self.cuts[right]]
         if len(self.follows) >= 4 * self.max_states:
             self.follows.clear()
-        self.follows[before, token] = apart
+        self.follows[before << 32 | token] = apart
         return apart
 
     def _arc(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """Read one byte: advance every guess, and end the token that may end here."""
-        after = []
+        after, children, ending, follows = [], self.children, self.ending, self.follows
         for node, before, owed in self.guesses[state]:
-            if (child := self.children[node].get(byte)) is not None:
+            if (child := children[node].get(byte)) is None:
+                continue
+            if children[child]:  # a longer token may follow
                 after.append((child, before, owed))
-                token = self.ending[child]
-                if token >= 0 and (before < 0 or self._may_follow(before, token)):
+            if (token := ending[child]) >= 0:
+                apart = before < 0 or follows.get(before << 32 | token)
+                if apart is None:
+                    apart = self._may_follow(before, token)
+                if apart:
                     after.append((0, token, (*owed, token)))
         shared = 0
         first = after[0][2]
