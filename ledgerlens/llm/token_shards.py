@@ -132,7 +132,7 @@ def _encode_words(tokenizer_file: str, column: pa.Array, end_id: int, dtype: str
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         _TOKENIZERS[tokenizer_file] = Tokenizer.from_file(tokenizer_file)
         _TOKENIZERS[tokenizer_file].encode_special_tokens = True
-    words = pc.ascii_split_whitespace(pc.ascii_lower(column.fill_null("").cast(pa.large_string())))
+    words = pc.split_pattern_regex(pc.ascii_lower(column.fill_null("").cast(pa.large_string())), "[ \\t\\n\\r\\v\\f]+")
     coded = words.flatten().dictionary_encode()
     distinct = coded.dictionary.to_pylist()
     # a last dot or comma after a letter is a token of its own: "word," shares the ids of "word"
