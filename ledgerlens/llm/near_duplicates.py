@@ -8,8 +8,8 @@
 3. Samples are cut into bands.  Representatives that agree in a band are candidates.  In each
    band's group every member is first compared with one leader only, another in every band, so
    that a large group of near copies costs as many comparisons as it has members.  What these
-   links connect needs no further proof; only members of groups that are still in several parts
-   are compared with each other.
+   links connect needs no further proof; only in groups that are still in several parts are all
+   members compared with each other, by parity bitmaps of their full sets, block against block.
 4. Candidates whose sketches can't belong to similar texts are let go; the others are compared
    on their full shingle sets.
 
@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components, saved
@@ -37,6 +37,11 @@ SKETCH_BITS = 1024
 #: Similar at this many hundredths of the union or more.
 THRESHOLD = 75
 
+#: Bits of the parity bitmap of a full shingle set, and members of a group that are compared at once.
+FOLD_BITS, BLOCK = 4096, 1024
+#: Rounds in which the members of a band's group are compared with one leader only.
+LEADER_ROUNDS = 2
+
 _SAMPLES = BANDS * ROWS
 _random = np.random.Generator(np.random.PCG64(75))
 _FACTOR = (_random.integers(0, 1 << 32, _SAMPLES, dtype=np.uint64) | np.uint64(1)).astype(np.uint32)[:, None]
@@ -82,6 +87,11 @@ def sketch_texts(docs: DataFrame) -> DataFrame:
             .mapInArrow(run, "doc_id long, n_shingles long, same array<long>, bands array<long>, sketch binary"))
 
 
+def _near_sizes(a: str, b: str) -> Column:
+    """Similar sets are of similar size."""
+    return 100 * F.least(a, b) >= THRESHOLD * F.greatest(a, b)
+
+
 def _plausible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` whose sketches differ in no more bits than those of similar texts can.
 
@@ -102,6 +112,62 @@ def _plausible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     return pairs.join(s, "a").join(t, "b").select("a", "b", "s", "t").mapInArrow(run, "a long, b long")
 
 
+def _fold(texts: DataFrame) -> DataFrame:
+    """``doc_id`` and the parity bitmap of its full shingle set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            folds = [np.packbits(np.bincount((x % np.uint64(FOLD_BITS)).astype(np.int64), minlength=FOLD_BITS) & 1).tobytes()
+                     for x in shingle_sets(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(folds, pa.binary())], names=["doc_id", "fold"])
+
+    return texts.select("doc_id", "text").mapInArrow(run, "doc_id long, fold binary")
+
+
+def _open_pairs(groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs of a band's group that lie in different parts and may be similar.
+
+    Bitmaps of full sets never differ in more bits than the sets do in shingles, so a pair that
+    differs in more bits than similar sets may have different shingles is out for certain.  A
+    group is dealt into blocks, and blocks are compared with blocks; only pairs that may be
+    similar leave a task.
+    """
+    count = groups.groupBy("band", "key").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    bins = max(1, groups.count() // 20_000)
+    folds = _fold(texts.join(groups.select("doc_id").distinct(), "doc_id", "left_semi"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    dealt = (groups.join(count, ["band", "key"]).join(folds, "doc_id").withColumn("own", own)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+             .withColumn("bin", F.pmod(F.xxhash64("band", "key"), F.lit(bins)))
+             .select("bin", "low", "high", "band", "key", "own", "doc_id", "size", "part", "fold"))
+
+    def run(table: pa.Table) -> pa.Table:
+        band, key, own, ids, size, part = (table.column(c).to_numpy() for c in ("band", "key", "own", "doc_id", "size", "part"))
+        fold = np.frombuffer(b"".join(table.column("fold").to_pylist()), dtype=np.uint64).reshape(len(ids), -1)
+        low, high = table.column("low")[0].as_py(), table.column("high")[0].as_py()
+        order = np.lexsort((key, band))
+        heads = np.flatnonzero(np.concatenate([[True], (np.diff(key[order]) != 0) | (np.diff(band[order]) != 0)]))
+        left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for begin, end in zip(heads, np.append(heads[1:], len(ids))):
+            group = order[begin:end]
+            first, second = (group, group) if low == high else (group[own[group] == low], group[own[group] == high])
+            for at in range(0, len(first), 64):
+                some = first[at:at + 64, None]
+                differ = np.bitwise_count(fold[some[:, 0], None, :] ^ fold[None, second, :]).sum(axis=2, dtype=np.int64)
+                near = (100 + THRESHOLD) * differ <= (100 - THRESHOLD) * (size[some] + size[second])
+                x, y = np.nonzero(near & (part[some] != part[second]))
+                left.append(ids[some[x, 0]])
+                right.append(ids[second[y]])
+        return pa.table({"a": np.concatenate(left), "b": np.concatenate(right)})
+
+    return dealt.groupBy("bin", "low", "high").applyInArrow(run, "a long, b long")
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs whose full shingle sets are similar."""
 
@@ -129,27 +195,34 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sketched = saved(sketch_texts(docs))
     classes = sketched.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("chosen"))
     members = sketched.where("same is not null").select("doc_id", "same").join(classes, "same").select("doc_id", "chosen")
-    distinct = sketched.join(classes.select(F.col("chosen").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "bands", "sketch")
-    banded = distinct.select("doc_id", F.posexplode("bands").alias("band", "key"))
-    shared = banded.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n"), F.min_by("doc_id", F.xxhash64("doc_id", "band")).alias("leader")).where("n > 1")
-    groups = saved(banded.join(shared, ["band", "key"]).select("band", "key", "leader", "doc_id"))
-
-    def links(pairs: DataFrame) -> DataFrame:
-        near = _plausible(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), distinct)
-        return saved(_confirmed(near, texts))
-
-    found = links(groups.where("leader != doc_id").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")))
-    parts = connected_components(found)
-    part = F.coalesce("component", "doc_id")
-    placed = groups.join(parts, groups.doc_id == parts.id, "left").select("band", "key", "doc_id", "leader", part.alias("part"))
-    open_ = placed.groupBy("band", "key").agg((F.min("part") != F.max("part")).alias("several")).where("several").drop("several")
-    rest = saved(placed.join(open_, ["band", "key"], "left_semi"))
-    left, right = rest.alias("l"), rest.alias("r")
-    more = left.join(right, (F.col("l.band") == F.col("r.band")) & (F.col("l.key") == F.col("r.key")) & (F.col("l.part") < F.col("r.part"))
-                     & (F.col("l.leader") != F.col("l.doc_id")) & (F.col("r.leader") != F.col("r.doc_id")))
-    added = links(more.select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")))
-    if not added.isEmpty():
-        parts = connected_components(found.union(added))
+    distinct = sketched.join(classes.select(F.col("chosen").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "n_shingles", "bands", "sketch")
+    banded = distinct.select("doc_id", F.col("n_shingles").alias("size"), F.posexplode("bands").alias("band", "key"))
+    shared = banded.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    groups = saved(banded.join(shared, ["band", "key"], "left_semi").select("band", "key", "doc_id", "size", F.col("doc_id").alias("part")))
+    candidates = groups.select("doc_id").distinct()
+    sketches, texts = saved(distinct.join(candidates, "doc_id", "left_semi").select("doc_id", "sketch")), saved(texts.join(candidates, "doc_id", "left_semi"))
+
+    found, parts = None, None
+    for turn in range(LEADER_ROUNDS + 1):
+        if turn < LEADER_ROUNDS:
+            draw = F.xxhash64("doc_id", "band", F.lit(turn))
+            chosen = F.struct(F.col("doc_id").alias("a"), F.col("part").alias("own"), F.col("size").alias("large"))
+            leaders = groups.groupBy("band", "key").agg(F.min_by(chosen, draw).alias("leader"))
+            pairs = (groups.join(leaders, ["band", "key"]).where("part != leader.own").where(_near_sizes("size", "leader.large"))
+                     .select("leader.a", F.col("doc_id").alias("b")))
+            new = saved(_confirmed(_plausible(_ordered(pairs), sketches), texts))
+        else:
+            new = saved(_confirmed(_ordered(_open_pairs(groups, texts)), texts))
+        if not new.isEmpty():
+            found = new if found is None else found.union(new)
+            parts = connected_components(found)
+            groups = (groups.drop("part").join(parts.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+                      .select("band", "key", "doc_id", "size", F.coalesce("component", "doc_id").alias("part")))
+        if turn < LEADER_ROUNDS:
+            split = groups.groupBy("band", "key").agg((F.min("part") != F.max("part")).alias("several")).where("several").drop("several")
+            groups = saved(groups.join(split, ["band", "key"], "left_semi"))
+    if parts is None:
+        parts = members.select(F.col("chosen").alias("id"), F.col("chosen").alias("component")).limit(0)
     grouped = members.join(parts, members.chosen == parts.id, "left").select("doc_id", F.coalesce("component", "chosen").alias("component_id"))
     return (sketched.select("doc_id", "n_shingles").join(grouped, "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
