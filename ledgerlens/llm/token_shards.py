@@ -31,7 +31,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.text import mix
+from ledgerlens.llm.text import LOWER, mix, text_bytes
 
 MAGIC = 0x3130534449544F4B
 _LOAD = 2  # bits for each key of a level
@@ -132,7 +132,9 @@ def _encode_words(tokenizer_file: str, column: pa.Array, end_id: int, dtype: str
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         _TOKENIZERS[tokenizer_file] = Tokenizer.from_file(tokenizer_file)
         _TOKENIZERS[tokenizer_file].encode_special_tokens = True
-    words = pc.split_pattern_regex(pc.ascii_lower(column.fill_null("").cast(pa.large_string())), "[ \\t\\n\\r\\v\\f]+")
+    data, offsets = text_bytes(column)
+    lowered = pa.LargeStringArray.from_buffers(len(column), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(LOWER[data]))
+    words = pc.split_pattern_regex(lowered, "[ \\t\\n\\r\\v\\f]+")
     coded = words.flatten().dictionary_encode()
     distinct = coded.dictionary.to_pylist()
     # a last dot or comma after a letter is a token of its own: "word," shares the ids of "word"
