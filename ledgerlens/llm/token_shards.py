@@ -14,7 +14,8 @@ The levels are a minimal perfect hash: a key is tried against one level after th
 belongs to the first whose bit it alone has set; the number of bits set before it is its slot.
 The slot's fingerprint tells keys of the shard from others.
 
-A shard is written under a name of its own attempt and renamed when complete, so a task that
+A file's name holds the shard's number and its count of ids, so where a shard begins in the whole
+sequence is known without opening others.  A shard is written under a name of its own attempt and renamed when complete, so a task that
 runs again replaces nothing and leaves no half file under a final name.
 """
 
@@ -164,7 +165,7 @@ def _encode_words(tokenizer_file: str, column: pa.Array, end_id: int, dtype: str
 
 
 def write_token_shards(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 1,
-                       shard_characters: int = 32 << 20, key: str = "doc_id", text: str = "text") -> None:
+                       shard_characters: int = 12 << 20, key: str = "doc_id", text: str = "text") -> None:
     """Encode every whole text, end each document with ``end_id``, write ids in ascending key order.
 
     ``key`` must be an integer that no two rows share; rows without a key are left out.  Null texts
@@ -196,7 +197,7 @@ def write_token_shards(docs: DataFrame, folder: str, tokenizer_file: str, end_id
         def flush() -> pa.RecordBatch:
             keys = np.array([k for k, _ in waiting], dtype=np.int64)
             counts = np.array([len(p) // with_vocabulary for _, p in waiting], dtype=np.int64)
-            name = f"{base}/shard-{current:06d}.ids"
+            name = f"{base}/shard-{current:06d}-{counts.sum()}.ids"
             attempt = f"{base}/_attempt-{uuid.uuid4().hex}"
             with files.open_output_stream(attempt) as out:
                 for part in shard_bytes(keys, counts, [p for _, p in waiting], with_vocabulary):
@@ -230,21 +231,10 @@ def _width(tokenizer_file: str) -> int:
 def read_token_shards(spark: SparkSession, folder: str, key: str = "doc_id") -> DataFrame:
     """Every document of the shards: its key, ``start`` (ids of all documents before it), ``n_tokens``
     and ``ids`` as little-endian unsigned 32-bit integers."""
-    shards = (spark.read.format("binaryFile").option("pathGlobFilter", "shard-*.ids").load(folder)
-              .select(F.regexp_extract("path", r"shard-(\d+)\.ids$", 1).cast("int").alias("shard"), "content"))
-
-    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard, content in zip(batch.column(0), batch.column(1)):
-                total = int(np.frombuffer(content.as_buffer(), "<i8", 4)[3])
-                yield pa.RecordBatch.from_arrays([shard_array(shard), pa.array([total], pa.int64())], names=["shard", "total"])
-
-    def shard_array(shard: pa.Scalar) -> pa.Array:
-        return pa.array([shard.as_py()], pa.int32())
-
-    before = (shards.mapInArrow(totals, "shard int, total long")
-              .select("shard", F.coalesce(F.sum("total").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)),
-                                          F.lit(0)).alias("before")))
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "shard-*.ids").load(folder)
+    named = [F.regexp_extract("path", r"shard-(\d+)-(\d+)\.ids$", i).cast("long").alias(c) for i, c in ((1, "shard"), (2, "total"))]
+    earlier = F.sum("total").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
+    before = files.select(*named).select("shard", F.coalesce(earlier, F.lit(0)).alias("before"))
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -258,4 +248,5 @@ def read_token_shards(spark: SparkSession, folder: str, key: str = "doc_id") ->
                         [pa.array(keys), pa.array(starts[:-1] + first), pa.array(np.diff(starts)), pa.array(ids, pa.binary())],
                         names=[key, "start", "n_tokens", "ids"])
 
-    return shards.join(before, "shard").mapInArrow(documents, f"`{key}` long, start long, n_tokens long, ids binary")
+    # one short row for each file of several megabytes
+    return files.select(named[0], "content").join(F.broadcast(before), "shard").select("content", "before").mapInArrow(documents, f"`{key}` long, start long, n_tokens long, ids binary")
