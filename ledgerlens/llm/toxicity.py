@@ -20,7 +20,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -137,8 +136,8 @@ def _kernel(words: list[bytes], landmarks: list[bytes]) -> np.ndarray:
     table = np.zeros((len(columns) + 1, len(landmarks)), dtype=np.float32)
     np.add.at(table, (place, rows), values)
     out = np.zeros((len(words), len(landmarks)), dtype=np.float32)
-    for begin in range(0, len(words), 2000):
-        part = words[begin:begin + 2000]
+    for begin in range(0, len(words), 500):
+        part = words[begin:begin + 500]
         rows, codes, values = _features(part)
         at = np.searchsorted(columns, codes)
         known = columns[np.minimum(at, len(columns) - 1)] == codes
@@ -180,8 +179,8 @@ def _fit_hinge(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float
     return w
 
 
-def fit_toxicity(texts: list[str | None], labels: np.ndarray, landmarks: int = 640, rounds: int = 6,
-                 pool: int = 6000) -> ToxicityModel:
+def fit_toxicity(texts: list[str | None], labels: np.ndarray, landmarks: int = 512, rounds: int = 5,
+                 pool: int = 2500) -> ToxicityModel:
     """Fit on labelled texts; with one label only, every text scores that label.
 
     Each round trains on ``pool`` words of either kind: those of toxic texts that the last
@@ -189,13 +188,14 @@ def fit_toxicity(texts: list[str | None], labels: np.ndarray, landmarks: int = 6
     """
     toxic = np.asarray(labels).astype(bool)
     constant = ToxicityModel(np.zeros(_ALPHABET ** 3, dtype=np.float32), 30.0, -2.0 if len(toxic) and toxic.all() else 2.0)
-    bags = [_words(text) for text in texts]
-    seen = pd.DataFrame([(w, t) for bag, t in zip(bags, toxic) for w in bag], columns=["word", "toxic"])
-    if toxic.all() or not toxic.any() or seen.empty:
+    index: dict[bytes, int] = {}
+    bags = [np.array([index.setdefault(w, len(index)) for w in sorted(_words(text))], dtype=np.int64) for text in texts]
+    if toxic.all() or not toxic.any() or not index:
         return constant
-    counts = seen.groupby("word").toxic.agg(["sum", "count"])
-    words = counts.index.to_list()
-    bad, clean = counts["sum"].to_numpy(float), (counts["count"] - counts["sum"]).to_numpy(float)
+    words = list(index)
+    bad, clean = np.zeros(len(words)), np.zeros(len(words))
+    for bag, is_toxic in zip(bags, toxic):
+        (bad if is_toxic else clean)[bag] += 1
     odds = np.log((bad + 0.2) / toxic.sum()) - np.log((clean + 1.0) / (~toxic).sum())
     strength = np.maximum(odds, 0) * np.sqrt(bad)
     ranked, common = np.argsort(-strength, kind="stable"), np.argsort(-clean, kind="stable")
@@ -220,8 +220,7 @@ def fit_toxicity(texts: list[str | None], labels: np.ndarray, landmarks: int = 6
         weight = np.concatenate([np.minimum(bad[guilty], 10), np.minimum(clean[innocent], 10)])
         weights = _fold(marks, root @ _fit_hinge(x, y, weight))
         score = _score_words(words, weights)
-    place = dict(zip(words, score))
-    best = np.array([max((place[w] for w in bag), default=BIAS) for bag in bags])
+    best = np.array([score[bag].max() if len(bag) else BIAS for bag in bags])
     slope, centre = _calibrate(best, toxic)
     return ToxicityModel(weights, slope, centre)
 
@@ -242,7 +241,7 @@ def _calibrate(best: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     errors = np.cumsum(label) + (np.cumsum((~label)[::-1])[::-1] - ~label)
     least = np.flatnonzero(errors == errors.min())
     at = least[len(least) // 2]
-    centre = float((value[at] + value[min(at + 1, len(value) - 1)]) / 2)
+    centre = float((2 * value[at] + value[min(at + 1, len(value) - 1)]) / 3)
     spread = float(np.median(np.abs(value - centre))) or 1.0
     return 3.0 / spread, centre
 
@@ -264,7 +263,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", ke
     return docs.select(*dict.fromkeys([*others, text])).mapInArrow(run, schema)
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = 4000) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = 2000) -> ToxicityModel:
     """Fit on at most ``max_texts`` labelled texts of each label, those with the smallest id hashes.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic``; null labels take no part.
