@@ -122,7 +122,7 @@ _TOKENIZERS: dict = {}
 _WORD_IDS: dict[str, bytes] = {}
 
 
-def _encode_words(tokenizer_file: str, column: pa.Array, end_id: int, dtype: str, max_words: int = 1_000_000) -> list[bytes]:
+def _encode_words(tokenizer_file: str, column: pa.Array, end_id: int, dtype: str, max_words: int = 400_000) -> list[bytes]:
     """Ids of every text plus the end id.
 
     The tokenizer drops white space before it looks for tokens, so a text's ids are those of
@@ -181,8 +181,8 @@ def write_token_shards(docs: DataFrame, folder: str, tokenizer_file: str, end_id
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin in range(0, batch.num_rows, 1500):
-                part = batch.slice(begin, 1500)
+            for begin in range(0, batch.num_rows, 1000):
+                part = batch.slice(begin, 1000)
                 keys = part.column("_key")
                 shard = np.searchsorted(cuts, keys.to_numpy(), side="right").astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
