@@ -119,10 +119,11 @@ def shard_bytes(keys: np.ndarray, counts: np.ndarray, payload: list[bytes], widt
 
 
 _TOKENIZERS: dict = {}
-_WORD_IDS: dict[str, bytes] = {}
+#: Ids of words seen lately and before that; a word that comes again moves to the first.
+_WORD_IDS: list[dict[str, bytes]] = [{}, {}]
 
 
-def _encode_words(tokenizer_file: str, column: pa.Array, end_id: int, dtype: str, max_words: int = 400_000) -> list[bytes]:
+def _encode_words(tokenizer_file: str, column: pa.Array, end_id: int, dtype: str, max_words: int = 300_000) -> list[bytes]:
     """Ids of every text plus the end id.
 
     The tokenizer drops white space before it looks for tokens, so a text's ids are those of
@@ -138,19 +139,27 @@ def _encode_words(tokenizer_file: str, column: pa.Array, end_id: int, dtype: str
     words = pc.split_pattern_regex(lowered, "[ \\t\\n\\r\\v\\f]+")
     coded = words.flatten().dictionary_encode()
     distinct = coded.dictionary.to_pylist()
+    recent, older = _WORD_IDS
+    unknown = []
+    for word in (*distinct, ".", ","):
+        if word not in recent:
+            if word in older:
+                recent[word] = older[word]
+            else:
+                unknown.append(word)
     # a last dot or comma after a letter is a token of its own: "word," shares the ids of "word"
-    stems = {w: w[:-1] if w[-1:] in (".", ",") and w[-2:-1].isalpha() else w for w in distinct if w not in _WORD_IDS}
-    fresh = list({*stems.values(), ".", ","}.difference(_WORD_IDS))
+    stems = {w: w[:-1] if w[-1:] in (".", ",") and w[-2:-1].isalpha() else w for w in unknown}
+    fresh = list(set(stems.values()).difference(recent))
     for begin in range(0, len(fresh), 20_000):
         part = fresh[begin:begin + 20_000]
         for word, found in zip(part, _TOKENIZERS[tokenizer_file].encode_batch_fast(part, add_special_tokens=False)):
-            _WORD_IDS[word] = np.array(found.ids, dtype=dtype).tobytes()
+            recent[word] = np.array(found.ids, dtype=dtype).tobytes()
     for word, stem in stems.items():
         if word != stem:
-            _WORD_IDS[word] = _WORD_IDS[stem] + _WORD_IDS[word[-1]]
-    pieces = [_WORD_IDS[w] for w in distinct] + [np.array([end_id], dtype=dtype).tobytes()]
-    if len(_WORD_IDS) > max_words:
-        _WORD_IDS.clear()
+            recent[word] = recent[stem] + recent[word[-1]]
+    pieces = [recent[w] for w in distinct] + [np.array([end_id], dtype=dtype).tobytes()]
+    if len(recent) > max_words:
+        _WORD_IDS[:] = [{}, recent]
     lengths = np.array([len(p) for p in pieces]) // np.dtype(dtype).itemsize
     heads = np.concatenate([[0], np.cumsum(lengths)[:-1]])
     pool = np.frombuffer(b"".join(pieces), dtype=dtype)
