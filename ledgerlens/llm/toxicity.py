@@ -180,7 +180,7 @@ def _fit_hinge(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float
 
 
 def fit_toxicity(texts: list[str | None], labels: np.ndarray, landmarks: int = 512, rounds: int = 5,
-                 pool: int = 2500) -> ToxicityModel:
+                 pool: int = 4000) -> ToxicityModel:
     """Fit on labelled texts; with one label only, every text scores that label.
 
     Each round trains on ``pool`` words of either kind: those of toxic texts that the last
@@ -263,7 +263,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", ke
     return docs.select(*dict.fromkeys([*others, text])).mapInArrow(run, schema)
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = 2000) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = 3000) -> ToxicityModel:
     """Fit on at most ``max_texts`` labelled texts of each label, those with the smallest id hashes.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic``; null labels take no part.
