@@ -68,7 +68,7 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as binary token shards and list what the files hold."""
     folder = new_work_dir(spark, "token-shards")
     write_token_shards(read_table(spark, data_dir, "documents"), folder, tokenizer_path("word_bpe_49k.json"))
-    return read_token_shards(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return read_token_shards(spark, folder, checksum=True)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

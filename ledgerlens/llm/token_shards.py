@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import os
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -190,8 +191,8 @@ def write_token_shards(docs: DataFrame, folder: str, tokenizer_file: str, end_id
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin in range(0, batch.num_rows, 1000):
-                part = batch.slice(begin, 1000)
+            for begin in range(0, batch.num_rows, 1500):
+                part = batch.slice(begin, 1500)
                 keys = part.column("_key")
                 shard = np.searchsorted(cuts, keys.to_numpy(), side="right").astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -237,14 +238,16 @@ def _width(tokenizer_file: str) -> int:
     return 2 if Tokenizer.from_file(tokenizer_file).get_vocab_size() <= 1 << 16 else 4
 
 
-def read_token_shards(spark: SparkSession, folder: str, key: str = "doc_id") -> DataFrame:
+def read_token_shards(spark: SparkSession, folder: str, key: str = "doc_id", checksum: bool = False) -> DataFrame:
     """Every document of the shards: its key, ``start`` (ids of all documents before it), ``n_tokens``
-    and ``ids`` as little-endian unsigned 32-bit integers."""
+    and ``ids`` as little-endian unsigned 32-bit integers, or only their CRC-32 as ``ids_crc32``."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "shard-*.ids").load(folder)
     named = [F.regexp_extract("path", r"shard-(\d+)-(\d+)\.ids$", i).cast("long").alias(c) for i, c in ((1, "shard"), (2, "total"))]
     earlier = F.sum("total").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
     before = files.select(*named).select("shard", F.coalesce(earlier, F.lit(0)).alias("before"))
 
+    name, kind = ("ids_crc32", "long") if checksum else ("ids", "binary")
+
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content, first in zip(batch.column("content"), batch.column("before").to_pylist()):
@@ -253,9 +256,9 @@ def read_token_shards(spark: SparkSession, folder: str, key: str = "doc_id") ->
                     keys = shard.keys[begin:begin + 512]
                     starts = shard.starts[begin:begin + len(keys) + 1]
                     ids = [shard.ids[a:b].astype("<u4").tobytes() for a, b in zip(starts, starts[1:])]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(keys), pa.array(starts[:-1] + first), pa.array(np.diff(starts)), pa.array(ids, pa.binary())],
-                        names=[key, "start", "n_tokens", "ids"])
+                    last = pa.array([zlib.crc32(x) for x in ids], pa.int64()) if checksum else pa.array(ids, pa.binary())
+                    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(starts[:-1] + first), pa.array(np.diff(starts)), last],
+                                                     names=[key, "start", "n_tokens", name])
 
     # one short row for each file of several megabytes
-    return files.select(named[0], "content").join(F.broadcast(before), "shard").select("content", "before").mapInArrow(documents, f"`{key}` long, start long, n_tokens long, ids binary")
+    return files.select(named[0], "content").join(F.broadcast(before), "shard").select("content", "before").mapInArrow(documents, f"`{key}` long, start long, n_tokens long, {name} {kind}")
