@@ -40,7 +40,7 @@ _NEVER = 1 << 40  # rank of a pair that never merges
 class MergeTransducer:
     """Encodes the pieces of split texts; caches are emptied when they reach their bound."""
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 300_000, max_pieces: int = 1_200_000):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 200_000, max_pieces: int = 600_000):
         self.ranks, self.max_states, self.max_pieces = ranks, max_states, max_pieces
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.children: list[dict[int, int]] = [{}]

@@ -180,7 +180,7 @@ def _fit_hinge(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float
 
 
 def fit_toxicity(texts: list[str | None], labels: np.ndarray, landmarks: int = 512, rounds: int = 5,
-                 pool: int = 4000) -> ToxicityModel:
+                 pool: int = 2500) -> ToxicityModel:
     """Fit on labelled texts; with one label only, every text scores that label.
 
     Each round trains on ``pool`` words of either kind: those of toxic texts that the last
@@ -205,16 +205,17 @@ def fit_toxicity(texts: list[str | None], labels: np.ndarray, landmarks: int = 5
     keep = values > 1e-3 * values.max()
     root = vectors[:, keep] / np.sqrt(values[keep])
 
+    telling = odds > 1.5  # several times commoner in toxic texts, whatever the numbers of texts
     score = np.where((odds > 2) & (bad > 2), strength, -1.0)
     weights = np.zeros(_ALPHABET ** 3, dtype=np.float32)
     for _ in range(rounds):
-        guilty = np.flatnonzero((score > 0) & (bad > clean))
+        guilty = np.flatnonzero((score > 0) & telling)
         guilty = guilty[np.argsort(-(score * bad)[guilty], kind="stable")][:pool]
         if not len(guilty):
             break
-        wrong = np.flatnonzero((clean > 0) & (score > -0.5) & (bad <= clean))
+        wrong = np.flatnonzero((clean > 0) & (score > -0.5) & ~telling)
         wrong = wrong[np.argsort(-score[wrong], kind="stable")][:pool]
-        innocent = np.union1d(common[:pool][clean[common[:pool]] > bad[common[:pool]]], wrong)
+        innocent = np.union1d(common[:pool][~telling[common[:pool]] & (clean[common[:pool]] > 0)], wrong)
         x = _kernel([words[i] for i in [*guilty, *innocent]], marks) @ root.astype(np.float32)
         y = np.concatenate([np.ones(len(guilty)), -np.ones(len(innocent))])
         weight = np.concatenate([np.minimum(bad[guilty], 10), np.minimum(clean[innocent], 10)])
@@ -263,7 +264,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", ke
     return docs.select(*dict.fromkeys([*others, text])).mapInArrow(run, schema)
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = 3000) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = 2000) -> ToxicityModel:
     """Fit on at most ``max_texts`` labelled texts of each label, those with the smallest id hashes.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic``; null labels take no part.
