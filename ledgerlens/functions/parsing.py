@@ -28,7 +28,7 @@ def money(raw: Column) -> Column:
     ``12.34`` reads as 1234.00.
     """
     text = F.regexp_replace(raw, r"R\$", "")
-    text = F.regexp_replace(text, r"\s", "")
+    text = F.regexp_replace(text, r"(?U)\s", "")  # no-break spaces as well
     text = F.regexp_replace(text, r"\.", "")
     text = F.regexp_replace(text, ",", ".")
     return F.coalesce(text.try_cast(MONEY), F.lit(0).cast(MONEY))

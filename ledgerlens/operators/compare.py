@@ -71,11 +71,12 @@ def period_comparison_totals(shaped: DataFrame, selected) -> DataFrame:
         F.array_sort(F.collect_list(F.when(F.col("role") == "previous", F.col("year_month")))).alias("previous_months"),
     )
     has = (F.size("current_months") > 0) & (F.size("previous_months") > 0)
-    cur = F.when(F.size("current_months") > 0, cur_total).otherwise(F.lit(0)).cast("decimal(18,2)")
-    prev = F.when(F.size("previous_months") > 0, prev_total).otherwise(F.lit(0)).cast("decimal(18,2)")
+    cur = F.when(has, cur_total).otherwise(F.lit(0)).cast("decimal(18,2)")
+    prev = F.when(has, prev_total).otherwise(F.lit(0)).cast("decimal(18,2)")
+    months = [F.when(has, F.col(c)).otherwise(F.array().cast("array<string>")).alias(c) for c in ("current_months", "previous_months")]
     delta = (cur - prev).cast("decimal(18,2)")
     return lists.select(
-        has.alias("has_data"), "current_months", "previous_months",
+        has.alias("has_data"), *months,
         cur.alias("current_total"), prev.alias("previous_total"), delta.alias("delta"),
         pct(delta, prev).alias("delta_pct"),
     )

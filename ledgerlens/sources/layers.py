@@ -5,7 +5,8 @@ new segment ``<layer>/seg=<n>/`` (optionally partitioned further, e.g. by
 invoice month) and then publishes a new manifest version naming the
 segments each layer is made of.  Manifests are created with
 "create-if-absent", so publishing is atomic and concurrent writers cannot
-both win.  A failed or abandoned write leaves segments no manifest names:
+both win.  Segments have random names and manifests appear by rename, so a
+failed or abandoned write only leaves segments no manifest names:
 readers never see them, and the previous content stays complete.  Readers
 take the latest manifest and read the named segments with partition
 pruning on ``seg``.  A layer may also start from an existing read-only
@@ -15,7 +16,9 @@ dataset (``base``), so a store never has to copy its input.
 from __future__ import annotations
 
 import json
+import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +36,7 @@ class _Files:
     """Small-file access through Hadoop's FileSystem, so paths may be HDFS or object stores."""
 
     def __init__(self, spark: SparkSession):
+        self._gateway = spark.sparkContext._gateway
         self._jvm = spark.sparkContext._jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
@@ -64,16 +68,23 @@ class _Files:
             stream.close()
 
     def create_text(self, p: str, text: str) -> bool:
-        """Write a new file; False when it already exists (another writer won)."""
-        fs = self._fs(p)
-        try:
-            out = fs.create(self._path(p), False)
-        except Exception:
-            return False
+        """Write a new file that appears complete or not at all; False when it already exists (another writer won)."""
+        folder, _, name = p.rpartition("/")
+        draft = f"{folder}/.{name}-{uuid.uuid4().hex}"
+        out = self._fs(p).create(self._path(draft), False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
+        hadoop = self._jvm.org.apache.hadoop.fs
+        no_overwrite = self._gateway.new_array(hadoop.Options.Rename, 0)
+        try:
+            hadoop.FileContext.getFileContext(self._fs(p).getUri(), self._conf).rename(self._path(draft), self._path(p), no_overwrite)
+        except Py4JJavaError as error:
+            self._fs(p).delete(self._path(draft), False)
+            if "FileAlreadyExistsException" in error.java_exception.getClass().getName():
+                return False
+            raise
         return True
 
 
@@ -94,7 +105,7 @@ class LayerStore:
     def manifest(self) -> tuple[int, dict]:
         versions = self._versions()
         if not versions:
-            return 0, {"layers": {}, "next_segment": 1, "notes": {}}
+            return 0, {"layers": {}, "notes": {}}
         v = versions[-1]
         return v, json.loads(self._files.read_text(f"{self.root}/{MANIFEST_DIR}/{v:08d}.json"))
 
@@ -119,7 +130,7 @@ class LayerStore:
         for base in entry["bases"]:
             parts.append(self.spark.read.schema(schema).parquet(base))
         if entry["segments"]:
-            seg_schema = T.StructType(list(schema.fields) + [T.StructField("seg", T.IntegerType())])
+            seg_schema = T.StructType(list(schema.fields) + [T.StructField("seg", T.LongType())])
             df = (self.spark.read.schema(seg_schema).parquet(f"{self.root}/{layer}")
                   .filter(F.col("seg").isin(entry["segments"])).drop("seg"))
             parts.append(df)
@@ -152,7 +163,7 @@ class LayerStore:
         writer.parquet(f"{self.root}/{layer}/seg={seg}")
 
     def commit(self, appends: dict[str, DataFrame] | None = None, replaces: dict[str, DataFrame] | None = None,
-               partition_by: dict[str, list[str]] | None = None, notes: dict | None = None) -> int:
+               partition_by: dict[str, list[str]] | None = None, notes: dict | None = None, refuse_empty: tuple[str, ...] = ()) -> int:
         """Write new segments, then publish them together in one manifest version.
 
         Appended segments join their layer; a replaced layer keeps only its new
@@ -160,26 +171,24 @@ class LayerStore:
         failure at any point leaves every layer as it was.  Returns the new version.
         """
         version, content = self.manifest()
-        seg = content["next_segment"]
         for kind, frames in (("append", appends or {}), ("replace", replaces or {})):
             for layer, df in frames.items():
+                seg = uuid.uuid4().int >> 65  # a name of its own, so a failed attempt is never in the way
                 self._write_segment(layer, df, seg, (partition_by or {}).get(layer))
                 entry = content["layers"].setdefault(layer, {"bases": [], "segments": []})
                 if kind == "replace":
                     entry["bases"], entry["segments"] = [], [seg]
                 else:
                     entry["segments"].append(seg)
-                seg += 1
-        content["next_segment"] = seg
+                if layer in refuse_empty and self.spark.read.parquet(f"{self.root}/{layer}/seg={seg}").isEmpty():
+                    raise EmptyContentError(f"refusing to replace layer {layer} with no rows")
         content.setdefault("notes", {}).update(notes or {})
         self._publish(version, content)
         return version + 1
 
     def replace(self, layer: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
         """Replace a whole layer atomically; empty new content is refused and changes nothing."""
-        if df.isEmpty():
-            raise EmptyContentError(f"refusing to replace layer {layer} with no rows")
-        return self.commit(replaces={layer: df}, partition_by={layer: partition_by} if partition_by else None)
+        return self.commit(replaces={layer: df}, partition_by={layer: partition_by} if partition_by else None, refuse_empty=(layer,))
 
 
 def align(df: DataFrame, schema: T.StructType) -> DataFrame:

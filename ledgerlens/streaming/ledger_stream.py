@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerlens.functions import lookups
-from ledgerlens.operators.shaping import normalized_category, with_canonical
+from ledgerlens.operators.shaping import canonical_merchant, normalized_category
 from ledgerlens.schemas import CHARGE_KEY, SILVER_SCHEMA
 
 LATE_AFTER_DAYS = 60
@@ -87,11 +87,10 @@ def _run(writer, max_batches: int | None) -> None:
         raise query.exception()
 
 
-def shaped_stream(stream: DataFrame, labels: list[tuple[str, str, int]], aliases: DataFrame) -> DataFrame:
-    """Stateless shaping of streamed lines: canonical merchant, category, payment flag, months."""
+def shaped_lines(lines: DataFrame, labels: list[tuple[str, str, int]], aliases: DataFrame) -> DataFrame:
+    """Shaping of one micro-batch: canonical merchant, category, payment flag, months."""
     keys = [k for k, _, _ in labels]
-    rules = lookups.alias_rules(aliases) or []
-    df = stream.withColumn("id", F.coalesce(lookups.canonical_of(F.col("id"), rules), F.col("id")))
+    df = canonical_merchant(lines, aliases)
     return df.select(
         "line_id", "date", "date_buy", "id", "cost", "ingested_at",
         normalized_category(F.col("category"), keys).alias("category"),
@@ -118,13 +117,12 @@ def run_monthly_spend_stream(spark: SparkSession, source_dir: str, work_dir: str
     """
     labels = lookups.category_labels(labels_df)
     kept = first_copies(read_ledger_stream(spark, source_dir))
-    shaped = shaped_stream(kept, labels, aliases)
     partials_dir = f"{work_dir}/partials"
 
     def write_partials(batch: DataFrame, batch_id: int) -> None:
-        monthly_partials(batch).write.mode("overwrite").parquet(f"{partials_dir}/batch={batch_id}")
+        monthly_partials(shaped_lines(batch, labels, aliases)).write.mode("overwrite").parquet(f"{partials_dir}/batch={batch_id}")
 
-    writer = (shaped.writeStream.foreachBatch(write_partials)
+    writer = (kept.writeStream.foreachBatch(write_partials)
               .option("checkpointLocation", f"{work_dir}/checkpoint"))
     _run(writer, max_batches)
     return current_monthly_spend(spark, partials_dir)
