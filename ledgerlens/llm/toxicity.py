@@ -180,11 +180,11 @@ def _fit_hinge(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float
 
 
 def fit_toxicity(texts: list[str | None], labels: np.ndarray, landmarks: int = 512, rounds: int = 5,
-                 pool: int = 2500) -> ToxicityModel:
+                 pool: int = 3000) -> ToxicityModel:
     """Fit on labelled texts; with one label only, every text scores that label.
 
     Each round trains on ``pool`` words of either kind: those of toxic texts that the last
-    round found toxic, and the clean texts' commonest and most mistaken words.
+    round found toxic, and the clean texts' commonest words and all that a round took for toxic.  The round with the fewest errors counts.
     """
     toxic = np.asarray(labels).astype(bool)
     constant = ToxicityModel(np.zeros(_ALPHABET ** 3, dtype=np.float32), 30.0, -2.0 if len(toxic) and toxic.all() else 2.0)
@@ -207,23 +207,24 @@ def fit_toxicity(texts: list[str | None], labels: np.ndarray, landmarks: int = 5
 
     telling = odds > 1.5  # several times commoner in toxic texts, whatever the numbers of texts
     score = np.where((odds > 2) & (bad > 2), strength, -1.0)
-    weights = np.zeros(_ALPHABET ** 3, dtype=np.float32)
+    mistaken, found = np.zeros(0, dtype=np.int64), []
     for _ in range(rounds):
         guilty = np.flatnonzero((score > 0) & telling)
         guilty = guilty[np.argsort(-(score * bad)[guilty], kind="stable")][:pool]
         if not len(guilty):
             break
         wrong = np.flatnonzero((clean > 0) & (score > -0.5) & ~telling)
-        wrong = wrong[np.argsort(-score[wrong], kind="stable")][:pool]
-        innocent = np.union1d(common[:pool][~telling[common[:pool]] & (clean[common[:pool]] > 0)], wrong)
+        mistaken = np.union1d(mistaken, wrong[np.argsort(-score[wrong], kind="stable")][:pool // 2])
+        innocent = np.union1d(common[:pool][~telling[common[:pool]] & (clean[common[:pool]] > 0)], mistaken)
         x = _kernel([words[i] for i in [*guilty, *innocent]], marks) @ root.astype(np.float32)
         y = np.concatenate([np.ones(len(guilty)), -np.ones(len(innocent))])
         weight = np.concatenate([np.minimum(bad[guilty], 10), np.minimum(clean[innocent], 10)])
         weights = _fold(marks, root @ _fit_hinge(x, y, weight))
         score = _score_words(words, weights)
-    best = np.array([score[bag].max() if len(bag) else BIAS for bag in bags])
-    slope, centre = _calibrate(best, toxic)
-    return ToxicityModel(weights, slope, centre)
+        best = np.array([score[bag].max() if len(bag) else BIAS for bag in bags])
+        slope, centre = _calibrate(best, toxic)
+        found.append((int(((best > centre) != toxic).sum()), len(found), ToxicityModel(weights, slope, centre)))
+    return min(found)[2] if found else constant
 
 
 def _words(text: str | None) -> set[bytes]:
