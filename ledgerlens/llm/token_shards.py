@@ -28,12 +28,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.text import LOWER, mix, text_bytes
+from ledgerlens.llm.text import IS_SPACE, LOWER, mix, text_bytes, text_slices, word_starts
 
 MAGIC = 0x3130534449544F4B
 _LOAD = 2  # bits for each key of a level
@@ -124,6 +123,16 @@ _TOKENIZERS: dict = {}
 _WORD_IDS: list[dict[str, bytes]] = [{}, {}]
 
 
+def _words(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Lower-cased words of all texts, and the index of each text's first word."""
+    data, offsets = text_bytes(column)
+    starts, inside = word_starts(data, offsets), ~IS_SPACE[data]
+    packed = LOWER[data[inside]]
+    heads = np.append(np.cumsum(inside)[starts] - 1, len(packed)).astype(np.int64)
+    words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(heads), pa.py_buffer(packed))
+    return words, np.searchsorted(starts, offsets)
+
+
 def _encode_words(tokenizer_file: str, column: pa.Array, end_id: int, dtype: str, max_words: int = 300_000) -> list[bytes]:
     """Ids of every text plus the end id.
 
@@ -135,10 +144,8 @@ def _encode_words(tokenizer_file: str, column: pa.Array, end_id: int, dtype: str
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         _TOKENIZERS[tokenizer_file] = Tokenizer.from_file(tokenizer_file)
         _TOKENIZERS[tokenizer_file].encode_special_tokens = True
-    data, offsets = text_bytes(column)
-    lowered = pa.LargeStringArray.from_buffers(len(column), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(LOWER[data]))
-    words = pc.split_pattern_regex(lowered, "[ \\t\\n\\r\\v\\f]+")
-    coded = words.flatten().dictionary_encode()
+    words, first = _words(column)
+    coded = words.dictionary_encode()
     distinct = coded.dictionary.to_pylist()
     recent, older = _WORD_IDS
     unknown = []
@@ -165,12 +172,11 @@ def _encode_words(tokenizer_file: str, column: pa.Array, end_id: int, dtype: str
     heads = np.concatenate([[0], np.cumsum(lengths)[:-1]])
     pool = np.frombuffer(b"".join(pieces), dtype=dtype)
     # the end id stands behind the words of every text
-    offsets = words.offsets.to_numpy() - words.offsets[0].as_py()
-    order = np.insert(coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), offsets[1:], len(pieces) - 1)
+    order = np.insert(coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), first[1:], len(pieces) - 1)
     size = lengths[order]
     ends = np.cumsum(size)
     ids = pool[np.arange(ends[-1] if len(ends) else 0) + np.repeat(heads[order] - (ends - size), size)]
-    bounds = np.concatenate([[0], ends[offsets[1:] + np.arange(len(offsets) - 1)]])
+    bounds = np.concatenate([[0], ends[first[1:] + np.arange(len(first) - 1)]])
     return [ids[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
 
 
@@ -191,8 +197,8 @@ def write_token_shards(docs: DataFrame, folder: str, tokenizer_file: str, end_id
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin in range(0, batch.num_rows, 1500):
-                part = batch.slice(begin, 1500)
+            for rows, _, _ in text_slices(batch.column("_text"), 4 << 20):
+                part = batch.slice(rows.start, rows.stop - rows.start)
                 keys = part.column("_key")
                 shard = np.searchsorted(cuts, keys.to_numpy(), side="right").astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
