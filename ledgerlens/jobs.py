@@ -178,6 +178,10 @@ def weekday_spend(spark, data_dir):
     return habits.weekday_spend(shaped_ledger(spark, data_dir))
 
 
+def category_weekday_profile(spark, data_dir):
+    return habits.category_weekday_profile(shaped_ledger(spark, data_dir))
+
+
 def ticket_bands(spark, data_dir):
     return habits.ticket_bands(shaped_ledger(spark, data_dir))
 

@@ -39,6 +39,24 @@ def weekday_spend(shaped: DataFrame) -> DataFrame:
         F.when(F.coalesce(grand, F.lit(0)) == 0, F.lit(0.0)).otherwise(pct(total, grand)).alias("share_pct"))
 
 
+def category_weekday_profile(shaped: DataFrame) -> DataFrame:
+    """Purchases of every category by weekday of purchase, all 7 days shown.
+
+    ``share`` is the day's fraction of the category's purchases; those without a purchase date
+    count on no day but stay in that sum.
+    """
+    per_day = purchases(shaped).groupBy("category", "day_of_week").agg(
+        F.count(F.lit(1)).alias("tx"), F.sum("cost").alias("total"))
+    dated = F.when(F.col("day_of_week").isNotNull(), F.struct("day_of_week", F.struct("tx", "total")))
+    # at most seven entries for each category
+    listed = per_day.groupBy("category").agg(F.sum("total").alias("all"), F.map_from_entries(F.collect_list(dated)).alias("days"))
+    rows = listed.select("category", "all", "days", F.explode(F.lit(WEEKDAYS)).alias("day")).withColumn(
+        "found", F.try_element_at("days", F.col("day")))
+    tx, total = F.coalesce("found.tx", F.lit(0)).cast("long"), F.coalesce("found.total", F.lit(0)).cast("decimal(18,2)")
+    return rows.select("category", "day", tx.alias("tx"), total.alias("total"), ratio(total, tx).alias("avg_ticket"),
+                       ratio(total, F.col("all")).alias("share"))
+
+
 def ticket_band(cost: F.Column) -> F.Column:
     """Band position (1..6) of an amount; bands are left-closed."""
     expr = None
