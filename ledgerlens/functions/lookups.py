@@ -1,6 +1,6 @@
-"""Expressions built from small configuration tables (category labels, merchant aliases).
+"""Expressions built from small configuration tables.
 
-Configuration tables are read with a hard row bound: within it they become
+Merchant aliases are read with a hard row bound: within it they become
 literal expressions evaluated inside whole-stage codegen (no join, no
 shuffle); beyond it the callers switch to a distributed join.
 """
@@ -30,16 +30,6 @@ def category_labels(labels: DataFrame) -> list[tuple[str, str, int]]:
     return sorted(((r.category, r.label, r.position) for r in rows), key=lambda r: r[2])
 
 
-def label_of(category: Column, labels: list[tuple[str, str, int]]) -> Column:
-    """Display label of a category key (null for an unknown key)."""
-    if not labels:
-        return F.lit(None).cast("string")
-    pairs = []
-    for key, label, _ in labels:
-        pairs += [F.lit(key), F.lit(label)]
-    return F.try_element_at(F.create_map(*pairs), category)
-
-
 def is_payment(merchant: Column, upper: Column | None = None) -> Column:
     """A card payment: the merchant text holds one of the payment words, any case."""
     upper = F.upper(merchant) if upper is None else upper

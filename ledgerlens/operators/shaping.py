@@ -66,10 +66,18 @@ def canonical_merchant(df: DataFrame, aliases: DataFrame, id_col: str = "id") ->
             .drop("_canonical"))
 
 
-def normalized_category(category: F.Column, keys: list[str]) -> F.Column:
-    """lower(trim(category)); null, empty or not a known key gives ``not_found``."""
-    c = F.lower(F.trim(category))
-    return F.when(c.isin(keys), c).otherwise(F.lit(NOT_FOUND))
+def with_category_label(df: DataFrame, labels: DataFrame) -> DataFrame:
+    """Normalize ``category`` and add ``category_label``.
+
+    The key is lower(trim(category)); null, empty or not in ``labels`` gives ``not_found``.
+    ``labels`` holds each category once and may be of any size.
+    """
+    known = labels.select(F.col("category").alias("_key"), F.col("label").alias("_label"))
+    other = known.where(F.col("_key") == NOT_FOUND).select(F.max("_label")).scalar()
+    return (df.join(known, F.lower(F.trim("category")) == F.col("_key"), "left")
+            .withColumn("category", F.coalesce("_key", F.lit(NOT_FOUND)))
+            .withColumn("category_label", F.when(F.col("_key").isNull(), other).otherwise(F.col("_label")))
+            .drop("_key", "_label"))
 
 
 def shape_ledger(ledger: DataFrame, labels: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -79,8 +87,6 @@ def shape_ledger(ledger: DataFrame, labels: DataFrame, aliases: DataFrame) -> Da
     line in a projection below the repeat removal; payment flags then read
     that column, so the alias rules are never evaluated twice for a line.
     """
-    dims = lookups.category_labels(labels)
-    keys = [k for k, _, _ in dims]
     rules = lookups.alias_rules(aliases)
     if rules is not None:
         df = ledger.withColumn("_uid", F.upper("id"))
@@ -88,21 +94,19 @@ def shape_ledger(ledger: DataFrame, labels: DataFrame, aliases: DataFrame) -> Da
     else:
         df = with_canonical(ledger, aliases, "id", "_canon").withColumn(
             "_canon", F.coalesce(F.col("_canon"), F.col("id")))
-    df = dedup_charges(df).withColumn("_cu", F.upper("_canon"))
-    category = normalized_category(F.col("category"), keys)
+    df = with_category_label(dedup_charges(df).withColumn("_cu", F.upper("_canon")), labels)
     payment = lookups.is_payment(F.col("_canon"), F.col("_cu"))
     shaped = df.select(
         "line_id", "date", "date_buy", F.col("_canon").alias("id"),
         F.coalesce(F.trim("source_debt"), F.lit("")).alias("holder"),
         "cost", "installment", "total_installments", "source_file",
-        category.alias("category"),
+        "category", "category_label",
         "motivation", "categorized_by",
         payment.alias("is_payment"),
     )
     return shaped.select(
         "line_id", "date", "date_buy", "id", "holder", "cost", "installment", "total_installments",
-        "source_file", "category",
-        lookups.label_of(F.col("category"), dims).alias("category_label"),
+        "source_file", "category", "category_label",
         "motivation", "categorized_by",
         F.year("date").alias("year"),
         F.month("date").alias("month"),

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerlens.functions import lookups
-from ledgerlens.operators.shaping import canonical_merchant, normalized_category
+from ledgerlens.operators.shaping import canonical_merchant
 from ledgerlens.schemas import CHARGE_KEY, SILVER_SCHEMA
 
 LATE_AFTER_DAYS = 60
@@ -87,13 +87,11 @@ def _run(writer, max_batches: int | None) -> None:
         raise query.exception()
 
 
-def shaped_lines(lines: DataFrame, labels: list[tuple[str, str, int]], aliases: DataFrame) -> DataFrame:
-    """Shaping of one micro-batch: canonical merchant, category, payment flag, months."""
-    keys = [k for k, _, _ in labels]
+def shaped_lines(lines: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Shaping of one micro-batch: canonical merchant, payment flag, months."""
     df = canonical_merchant(lines, aliases)
     return df.select(
         "line_id", "date", "date_buy", "id", "cost", "ingested_at",
-        normalized_category(F.col("category"), keys).alias("category"),
         lookups.is_payment(F.col("id")).alias("is_payment"),
         F.date_format("date_buy", "yyyy-MM").alias("buy_year_month"))
 
@@ -107,20 +105,19 @@ def monthly_partials(batch: DataFrame) -> DataFrame:
         F.count(F.when(late, 1)).alias("late_lines"))
 
 
-def run_monthly_spend_stream(spark: SparkSession, source_dir: str, work_dir: str, labels_df: DataFrame,
-                             aliases: DataFrame, max_batches: int | None = None) -> DataFrame:
+def run_monthly_spend_stream(spark: SparkSession, source_dir: str, work_dir: str, aliases: DataFrame,
+                             max_batches: int | None = None) -> DataFrame:
     """Running net spend per purchase month over the lines available in ``source_dir``.
 
     Each micro-batch writes its partial sums under ``partials/batch=<id>``
     (overwritten if the batch is replayed after a failure); the result is
     the sum of all partials, so late lines update their month.
     """
-    labels = lookups.category_labels(labels_df)
     kept = first_copies(read_ledger_stream(spark, source_dir))
     partials_dir = f"{work_dir}/partials"
 
     def write_partials(batch: DataFrame, batch_id: int) -> None:
-        monthly_partials(shaped_lines(batch, labels, aliases)).write.mode("overwrite").parquet(f"{partials_dir}/batch={batch_id}")
+        monthly_partials(shaped_lines(batch, aliases)).write.mode("overwrite").parquet(f"{partials_dir}/batch={batch_id}")
 
     writer = (kept.writeStream.foreachBatch(write_partials)
               .option("checkpointLocation", f"{work_dir}/checkpoint"))

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions.parsing import money
-from ledgerlens.operators.shaping import with_canonical
+from ledgerlens.operators.shaping import shape_ledger, with_canonical
 from ledgerlens.session import new_work_dir
 from ledgerlens.sources.dictionary import load_term_dictionary
 from ledgerlens.sources.invoices import parse_invoice_contents
 from ledgerlens.sources.layers import EmptyContentError, LayerStore
 from ledgerlens.sources.replies import UNREADABLE_NOTE, parse_classifier_replies
 from ledgerlens.streaming.ledger_stream import shaped_lines
+from tests import fixtures as fx
 
 NUMBERS = {"a": T.StructType([T.StructField("x", T.LongType())]), "b": T.StructType([T.StructField("x", T.LongType())])}
 
@@ -79,4 +80,13 @@ def test_thousands_of_aliases_give_the_same_names_in_batch_and_stream(spark):
         df = spark.createDataFrame(aliases, schema)
         batch = with_canonical(lines, df).select(F.coalesce("canonical", "id").alias("id"))
         assert {r.id for r in batch.collect()} == expected
-        assert {r.id for r in shaped_lines(full, [("food", "Food", 1)], df).collect()} == expected
+        assert {r.id for r in shaped_lines(full, df).collect()} == expected
+
+
+def test_any_number_of_categories(spark):
+    """Thousands of further categories, made up for the test, change no shaped row."""
+    more = spark.range(3000).selectExpr("concat('extra', id) AS category", "'Extra' AS label", "cast(id + 100 AS int) AS position")
+    few, many = (shape_ledger(fx.small_sample(spark), labels, fx.aliases(spark))
+                 for labels in (fx.labels(spark), fx.labels(spark).union(more)))
+    assert sorted(map(str, few.collect())) == sorted(map(str, many.collect()))
+    assert few.where("category_label is null").isEmpty()
