@@ -1,10 +1,12 @@
 """URL filter: explicit host and path rules first, learned path templates for the rest.
 
-Every host has a tree of its paths.  At each level a segment that leads a fair share of the
-pages below its parent keeps its name; all others are one wildcard, so ``/en/4711`` and
-``/en/4712`` become ``/en/*``.  Pages that a rule decides are the labels.  Sibling branches whose
-shares of blocked labels don't differ statistically are merged.  A branch is rejected when its
-share of blocked labels, smoothed by its host's share and that by the whole table's, is high.
+A path becomes a template of as many levels.  A segment keeps its name if a rule spells it out, or if at
+its level of the host it leads a number of pages with different paths, however large the host
+is; all others are one wildcard, so ``/en/4711`` and ``/en/4712`` become ``/en/*``.  Pages that a
+rule decides are the labels.  Sibling branches whose shares of blocked labels don't differ
+statistically are merged.  A branch is rejected when its share of blocked labels is high.  That share is
+smoothed by the share of blocking rules among those met on its host, and that by the whole
+table's.  There a rule counts once, not by its pages: how many pages ``/de/`` has says nothing about ``/es/``.
 
 Everything is done with column expressions, joins and grouped sums.  A host with very many pages
 is summed map-side before it meets in one task.
@@ -19,10 +21,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import saved
 
-#: Levels of a path that templates tell apart.
-LEVELS = 3
-#: A segment keeps its name if at least this share of its parent's pages have it.
-NAMED_SHARE = 0.05
+#: A segment keeps its name if at least so many pages have it at its level of their host.
+NAMED_PAGES = 5
 #: Branches differ if their blocked share is this many standard errors off their siblings'.
 DIFFERENT = 2.0
 #: Labels that the smoothing counts as, and the share of blocked labels that rejects a branch.
@@ -56,20 +56,20 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 def _with_templates(pages: DataFrame) -> DataFrame:
     """Add ``parent`` and ``branch``: the template without and with its last level."""
-    pages = pages.withColumn("parent", F.lit("")).withColumn("branch", F.lit(""))
-    for level in range(LEVELS):
-        segment = F.coalesce(F.get(F.filter(F.split("path", "/"), lambda s: s != ""), F.lit(level)), F.lit(""))
-        pages = saved(pages.withColumn("segment", segment))
-        children = pages.groupBy("host", "branch", "segment").agg(F.count(F.lit(1)).alias("n"))
-        parents = children.groupBy("host", "branch").agg(F.sum("n").alias("all"))
-        named = (children.where("n > 1").join(parents, ["host", "branch"]).where(F.col("n") >= NAMED_SHARE * F.col("all"))
-                 .groupBy("host", "branch").agg(F.collect_list("segment").alias("names")))  # 1 / NAMED_SHARE at most
-        step = F.when(F.col("segment") == "", F.lit("")).when(F.array_contains("names", F.col("segment")), F.concat(F.lit("/"), "segment")).otherwise(F.lit("/*"))
-        pages = (pages.join(named, ["host", "branch"], "left")
-                 .withColumn("step", F.coalesce(step, F.when(F.col("segment") == "", "").otherwise("/*")))
-                 .withColumn("parent", F.when(F.col("step") == "", F.col("parent")).otherwise(F.col("branch")))
-                 .withColumn("branch", F.concat("branch", "step")).drop("names", "step", "segment"))
-    return pages
+    pages = saved(pages.withColumn("row", F.monotonically_increasing_id()))
+    # com/de/ spells out one segment, example.org/en/1 too: the last one may be cut short
+    spelled = F.coalesce(F.size(F.split("rule", "/")) - 2, F.lit(0))
+    segments = F.filter(F.split("path", "/"), lambda s: s != "")
+    steps = pages.select("row", "host", spelled.alias("spelled"), F.xxhash64("path").alias("way"), F.posexplode(segments).alias("level", "segment"))
+    leads = (F.count(F.lit(1)) >= NAMED_PAGES) & (F.min("way") != F.max("way"))
+    names = (steps.groupBy("host", "level", "segment").agg((leads | F.max(F.col("spelled") > F.col("level"))).alias("named"))
+             .where("named"))
+    step = F.struct("level", F.when(F.col("named"), F.col("segment")).otherwise("*").alias("name"))
+    branches = (steps.select("row", "host", "level", "segment").join(names, ["host", "level", "segment"], "left")
+                .groupBy("row").agg(F.array_sort(F.collect_list(step)).alias("steps"))
+                .select("row", F.concat(F.lit("/"), F.array_join("steps.name", "/")).alias("branch")))
+    return (pages.join(branches, "row", "left").drop("row").withColumn("branch", F.coalesce("branch", F.lit("")))
+            .withColumn("parent", F.regexp_replace("branch", "/[^/]*$", "")))
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
@@ -88,8 +88,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     blocked, labelled = F.sum((F.col("ruled") == "block").cast("int")), F.count("ruled")
     branches = placed.groupBy("host", "parent", "branch").agg(F.coalesce(blocked, F.lit(0)).alias("bad"), labelled.alias("marked"))
     siblings = branches.groupBy("host", "parent").agg(F.sum("bad").alias("sib_bad"), F.sum("marked").alias("sib_marked"))
-    hosts = branches.groupBy("host").agg(F.sum("bad").alias("host_bad"), F.sum("marked").alias("host_marked"))
-    whole = branches.agg(((F.coalesce(F.sum("bad"), F.lit(0)) + 1) / (F.coalesce(F.sum("marked"), F.lit(0)) + 2)).alias("rate"))
+    met = placed.where("ruled is not null").select("host", "rule", (F.col("ruled") == "block").cast("int").alias("blocks")).distinct()
+    hosts = met.groupBy("host").agg(F.sum("blocks").alias("host_bad"), F.count(F.lit(1)).alias("host_marked"))
+    whole = met.select("rule", "blocks").distinct().agg(((F.coalesce(F.sum("blocks"), F.lit(0)) + 1) / (F.count(F.lit(1)) + 2)).alias("rate"))
 
     share = F.try_divide("sib_bad", "sib_marked")
     error = F.sqrt(F.try_divide(share * (1 - share), F.col("marked")))
@@ -97,9 +98,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     merged = (branches.join(siblings, ["host", "parent"])
               .withColumn("template", F.when(similar, F.concat("parent", F.lit("/(similar)"))).otherwise(F.col("branch"))))
     pooled = merged.groupBy("host", "template").agg(F.sum("bad").alias("bad"), F.sum("marked").alias("marked"))
-    host_rate = (F.col("host_bad") + SMOOTHING * F.col("rate")) / (F.col("host_marked") + SMOOTHING)
+    host_rate = (F.coalesce("host_bad", F.lit(0)) + SMOOTHING * F.col("rate")) / (F.coalesce("host_marked", F.lit(0)) + SMOOTHING)
     purity = (F.col("bad") + SMOOTHING * host_rate) / (F.col("marked") + SMOOTHING)
-    judged = (pooled.join(hosts, "host").join(F.broadcast(whole))  # one row
+    judged = (pooled.join(hosts, "host", "left").join(F.broadcast(whole))  # one row
               .select("host", "template", purity.alias("blocked_share")))
     learned = merged.select("host", "branch", "parent", "template").join(judged, ["host", "template"])
     says = F.when(F.col("blocked_share") >= REJECTED, "block").otherwise("allow")

@@ -95,6 +95,17 @@ def test_url_rules_and_hosts(spark):
     assert found[1].verdict == "block" and found[3].verdict == "allow" and all(r.verdict in ("allow", "block") for r in found.values())
 
 
+def test_rare_paths_are_judged_apart_from_blocked_ones(spark):
+    shares = {"en": 800, "fr": 120, "de": 40, "es": 40}
+    urls = [f"http://{host}.com/{lang}/{i}" for host in ("all", "less") for lang, n in shares.items() for i in range(n) if (host, lang) != ("less", "fr")]
+    urls += [f"http://deep.com/a/b/c/{name}/{i}" for name in ("good", "bad", "other") for i in range(30)]
+    rules = URL_RULES | {"deep.com/a/b/c/bad/1": "block", "deep.com/a/b/c/good/1": "allow"}
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {urls[r.page_id]: r.verdict for r in url_templates.judge_urls(pages, rules).collect()}
+    assert len(found) == len(urls)
+    assert {u for u, v in found.items() if v == "block"} == {u for u in urls if "/de/" in u or "/bad/" in u}
+
+
 def test_vector_searches_match_brute_force(spark):
     draw = np.random.default_rng(3)
     vectors = {i: draw.normal(size=8).round(2).tolist() for i in range(300)}
