@@ -8,11 +8,10 @@ the columns they got.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlens.llm.byte_bpe import encode_documents
 from ledgerlens.llm.jobs import tokenizer_path
-from ledgerlens.llm.language_id import UNKNOWN, identify_languages, train_languages
+from ledgerlens.llm.language_id import in_known_languages
 from ledgerlens.llm.mixing import mixed_documents
 from ledgerlens.llm.near_duplicates import near_duplicate_groups
 from ledgerlens.llm.toxicity import score_toxicity, train_toxicity
@@ -27,9 +26,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a language that the corpus names; those without any letter go."""
-    judged = identify_languages(docs, train_languages(docs), keep_text=True)
-    return judged.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    """Documents in a language that the corpus names; gibberish and texts without any letter go."""
+    return in_known_languages(docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

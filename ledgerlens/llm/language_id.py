@@ -7,6 +7,9 @@ costs its frequency there, an unseen one costs an escape and is tried after a sh
 training, so the cost of a symbol depends on the three before it only, and all trees compile
 into one table: context -> node, and (node, symbol) -> cost in every language.
 
+A text is in a known language if one of them spells its words about as cheaply as its own labelled texts.
+Only letters that follow a letter count there, so numbers, signs and layout don't matter.
+
 Rows: null texts and texts without any letter get ``und`` and score 0.
 """
 
@@ -16,6 +19,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +27,9 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.text import IS_SPACE, LOWER, text_slices
 
 UNKNOWN = "und"
+#: A letter may cost so many times what it costs in nearly all texts of the language; besides, a text may hold a few
+#: odd names or keys of so many nats.
+SLACK, ODD_NATS = 2.0, 50.0
 
 # Bytes that tell no languages apart share a symbol: blanks, digits, other ASCII signs.
 _CLASS = LOWER.astype(np.int64)
@@ -40,8 +47,8 @@ class LanguageModel:
     nodes: np.ndarray  # three symbols -> deepest node of the joint context tree
     costs: np.ndarray  # (node, symbol) -> nats in every language
 
-    def code_lengths(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Code length in nats of every text (rows) in every language (columns)."""
+    def code_lengths(self, data: np.ndarray, offsets: np.ndarray, counted: np.ndarray | None = None) -> np.ndarray:
+        """Code length in nats of every text (rows) in every language (columns), of the bytes ``counted`` or all."""
         out = np.zeros((len(offsets) - 1, len(self.languages)))
         if not len(data):
             return out
@@ -49,6 +56,8 @@ class LanguageModel:
         coded = self.symbols[data]
         context = _contexts(coded, offsets, 3, size, int(self.symbols[32]))
         cost = self.costs[self.nodes[context] * size + coded]
+        if counted is not None:
+            cost = cost * counted[:, None]
         filled = np.flatnonzero(offsets[1:] > offsets[:-1])
         out[filled] = np.add.reduceat(cost, offsets[filled], axis=0, dtype=np.float64)
         return out
@@ -142,13 +151,78 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     return docs.select(*dict.fromkeys([*others, text])).mapInArrow(run, schema)
 
 
-def train_languages(docs: DataFrame, max_texts: int = 400) -> LanguageModel:
-    """Fit on at most ``max_texts`` whole texts of each ``lang``, those with the smallest id hashes."""
+def _labelled_texts(docs: DataFrame, max_texts: int) -> pd.DataFrame:
+    """At most ``max_texts`` whole texts of each ``lang``, those with the smallest id hashes."""
     order = Window.partitionBy("lang").orderBy("_draw", "doc_id")
     drawn = (docs.where("lang is not null and text is not null").select("doc_id", "lang", F.xxhash64("doc_id").alias("_draw"))
              .withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= max_texts))
-    rows = (drawn.select("doc_id").join(docs.select("doc_id", "text", "lang"), "doc_id")
+    return (drawn.select("doc_id").join(docs.select("doc_id", "text", "lang"), "doc_id")
             .where("lang is not null and text is not null").orderBy("doc_id").toPandas())
+
+
+def train_languages(docs: DataFrame, max_texts: int = 400) -> LanguageModel:
+    """Fit on at most ``max_texts`` whole texts of each ``lang``, those with the smallest id hashes."""
+    rows = _labelled_texts(docs, max_texts)
     if rows.empty:
         return LanguageModel([], np.zeros(256, np.int32), np.zeros(1, np.int32), np.zeros((1, 0), np.float32))
     return fit_languages(rows.text.to_list(), rows.lang.to_list())
+
+
+def _spelling(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Code length of the letters that follow a letter, in every language, and their number."""
+    letter = _ASCII_LETTER[data] | (data >= 128)
+    inner = letter.copy()
+    inner[1:] &= letter[:-1]
+    inner[offsets[:-1][offsets[:-1] < len(data)]] = False
+    return model.code_lengths(data, offsets, inner), np.diff(np.concatenate([[0], np.cumsum(inner)])[offsets])
+
+
+def fit_limits(texts: list[str], languages: list[str], model: LanguageModel) -> np.ndarray:
+    """What a letter may cost in each language of ``model``.
+
+    Each half of the labelled texts is measured by a model of the other half.  A language that has no text in one
+    of them takes the highest limit of the others; if none can be measured, there is no limit.
+    """
+    labels = dict(zip(texts, languages))  # a repeated text must not be in both halves
+    measured = {name: [] for name in model.languages}
+    order = {name: [t for t, x in labels.items() if x == name] for name in model.languages}
+    halves = [[(t, name) for name, own in order.items() for t in own[part::2]] for part in range(2)]
+    for learned, tested in (halves, halves[::-1]):
+        if not learned or not tested:
+            continue
+        other = fit_languages(*map(list, zip(*learned)))
+        row = 0
+        for _, data, offsets in text_slices(pa.array([t.encode("utf-8", "replace").decode() for t, _ in tested])):
+            costs, letters = _spelling(other, data, offsets)
+            for cost, n in zip(costs, letters):
+                name = tested[row][1]
+                if n and name in other.languages:
+                    measured[name].append(max(0.0, cost[other.languages.index(name)] - ODD_NATS) / n)
+                row += 1
+    limits = np.array([SLACK * np.quantile(x, 0.99) if x else np.nan for x in measured.values()])
+    return np.where(np.isnan(limits), np.inf if np.isnan(limits).all() else np.nanmax(limits), limits)
+
+
+def in_known_languages(docs: DataFrame, max_texts: int = 400) -> DataFrame:
+    """Rows whose text is in a language that ``lang`` names somewhere in ``docs``.
+
+    Texts without any letter go.  If no row has a language, all others stay.
+    """
+    rows = _labelled_texts(docs, max_texts)
+    known = None
+    if not rows.empty:
+        model = fit_languages(rows.text.to_list(), rows.lang.to_list())
+        known = model, fit_limits(rows.text.to_list(), rows.lang.to_list(), model)
+    shared = docs.sparkSession.sparkContext.broadcast(known)  # bounded by the training sample
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, offsets in text_slices(batch.column("text")):
+                stays = _has_letter(data, offsets)
+                if shared.value:
+                    model, limits = shared.value
+                    costs, letters = _spelling(model, data, offsets)
+                    stays &= (costs <= limits * np.maximum(letters, 1)[:, None] + ODD_NATS).any(axis=1)
+                yield batch.slice(rows.start, rows.stop - rows.start).filter(pa.array(stays))
+
+    return docs.mapInArrow(run, docs.schema)

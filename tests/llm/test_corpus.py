@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerlens.llm import backoff_lm, byte_bpe, exact_top_k, language_id, mixing, near_duplicates, projected_neighbours, token_shards, toxicity, url_templates
 from ledgerlens.llm.jobs import URL_RULES, tokenizer_path
 from ledgerlens.session import new_work_dir
@@ -171,6 +172,23 @@ def test_languages_are_told_apart(spark):
     assert all(found[i] == ("und", 0.0) for i in (90, 91, 92))
 
 
+def test_only_known_languages_stay(spark):
+    def text(letters: str, seed: int) -> str:
+        draw = random.Random(seed)
+        vocabulary = ["".join(draw.choice(letters) for _ in range(5)) for _ in range(40)] if seed < 0 else text_words[letters]
+        return " ".join(draw.choice(vocabulary) for _ in range(60))
+    text_words = {x: text(x, -1).split() for x in ("abcdefgh", "mnopqrsé")}
+    rows = [(i, text("abcdefgh" if i % 2 else "mnopqrsé", i), "aa" if i % 2 else "bb") for i in range(80)]
+    # made up for the test: random letters, a language without labels, and a clean text among signs and numbers
+    odd = [(90, "".join(random.Random(1).choice("abcdefghmnopqrs ") for _ in range(300)), None), (91, "тридцать лет спустя " * 9, None),
+           (92, "12 34!", "aa"), (93, None, None), (94, rows[1][1].replace(" ", "!! 17 ** "), None), (None, rows[2][1], None)]
+    df = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string")
+    stages = dict(corpus_pipeline.STAGES)
+    assert {r.doc_id for r in stages["language"](spark, df, "").collect()} == {*range(80), 94, None}
+    unlabelled = df.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in stages["language"](spark, unlabelled, "").collect()} == {*range(80), 90, 91, 94, None}
+
+
 def test_toxicity_finds_insults_in_other_spellings(spark):
     clean = [" ".join(words(s, 30)) for s in range(400)]
     bad = [t + " zyxwvut " + t[:20] for t in clean[:60]]  # a made-up insult
