@@ -13,7 +13,7 @@ from ledgerlens.llm.byte_bpe import encode_documents
 from ledgerlens.llm.jobs import tokenizer_path
 from ledgerlens.llm.language_id import in_known_languages
 from ledgerlens.llm.mixing import mixed_documents
-from ledgerlens.llm.near_duplicates import near_duplicate_groups
+from ledgerlens.llm.near_duplicates import without_near_duplicates
 from ledgerlens.llm.toxicity import score_toxicity, train_toxicity
 from ledgerlens.session import new_work_dir
 from ledgerlens.tables import read_table
@@ -32,7 +32,7 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return docs.join(near_duplicate_groups(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    return without_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -15,8 +15,9 @@
 
 A pair at the very threshold shares no band with probability 2e-5, at similarity 0.8 with 1e-7.
 
-Rows: null texts and texts without words have an empty set and are linked with nothing.  Ids must
-be unique; rows with a null id are left out.
+Rows: null texts and texts without words have an empty set and are linked with nothing but repeats of
+their own row.  Ids may repeat or be null: rows are told apart by numbers given here, and read again by
+their id and a hash of their text.
 """
 
 from __future__ import annotations
@@ -42,6 +43,9 @@ FOLD_BITS, BLOCK = 4096, 1024
 #: Rounds in which the members of a band's group are compared with one leader only.
 LEADER_ROUNDS = 2
 
+#: Rows that agree in these are repeats of one row.
+_KEY = ["_id", "_text"]
+
 _SAMPLES = BANDS * ROWS
 _random = np.random.Generator(np.random.PCG64(75))
 _FACTOR = (_random.integers(0, 1 << 32, _SAMPLES, dtype=np.uint64) | np.uint64(1)).astype(np.uint32)[:, None]
@@ -63,8 +67,13 @@ def _sketch(samples: np.ndarray) -> bytes:
     return np.packbits(np.bincount((samples % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1).tobytes()
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Add the key; a row without an id is known by two hashes of its text."""
+    return docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text", F.lit(1)))).withColumn("_text", F.xxhash64("text"))
+
+
 def sketch_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``same`` (two hashes of the set), ``bands`` and ``sketch`` of every text."""
+    """``doc_id``, the key, ``n_shingles``, ``same`` (two hashes of the set), ``bands`` and ``sketch`` of every text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,12 +88,12 @@ def sketch_texts(docs: DataFrame) -> DataFrame:
                 else:
                     same.append(None), bands.append(None), sketches.append(None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(same, pa.list_(pa.int64())),
+                [*(batch.column(c) for c in ("doc_id", *_KEY)), pa.array(sizes, pa.int64()), pa.array(same, pa.list_(pa.int64())),
                  pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
-                names=["doc_id", "n_shingles", "same", "bands", "sketch"])
+                names=["doc_id", *_KEY, "n_shingles", "same", "bands", "sketch"])
 
-    return (docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .mapInArrow(run, "doc_id long, n_shingles long, same array<long>, bands array<long>, sketch binary"))
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), *_KEY, "text")
+            .mapInArrow(run, "doc_id long, _id long, _text long, n_shingles long, same array<long>, bands array<long>, sketch binary"))
 
 
 def _near_sizes(a: str, b: str) -> Column:
@@ -108,20 +117,20 @@ def _plausible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
                 near = np.bitwise_count(left ^ right).sum(axis=1) <= most
                 yield batch.select(["a", "b"]).filter(pa.array(near))
 
-    s, t = sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("s")), sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("t"))
+    s, t = sketches.select(F.col("row").alias("a"), F.col("sketch").alias("s")), sketches.select(F.col("row").alias("b"), F.col("sketch").alias("t"))
     return pairs.join(s, "a").join(t, "b").select("a", "b", "s", "t").mapInArrow(run, "a long, b long")
 
 
 def _fold(texts: DataFrame) -> DataFrame:
-    """``doc_id`` and the parity bitmap of its full shingle set."""
+    """``row`` and the parity bitmap of its full shingle set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             folds = [np.packbits(np.bincount((x % np.uint64(FOLD_BITS)).astype(np.int64), minlength=FOLD_BITS) & 1).tobytes()
                      for x in shingle_sets(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(folds, pa.binary())], names=["doc_id", "fold"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(folds, pa.binary())], names=["row", "fold"])
 
-    return texts.select("doc_id", "text").mapInArrow(run, "doc_id long, fold binary")
+    return texts.select("row", "text").mapInArrow(run, "row long, fold binary")
 
 
 def _open_pairs(groups: DataFrame, texts: DataFrame) -> DataFrame:
@@ -134,16 +143,16 @@ def _open_pairs(groups: DataFrame, texts: DataFrame) -> DataFrame:
     """
     count = groups.groupBy("band", "key").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     bins = max(1, groups.count() // 20_000)
-    folds = _fold(texts.join(groups.select("doc_id").distinct(), "doc_id", "left_semi"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    dealt = (groups.join(count, ["band", "key"]).join(folds, "doc_id").withColumn("own", own)
+    folds = _fold(texts.join(groups.select("row").distinct(), "row", "left_semi"))
+    own = F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int")
+    dealt = (groups.join(count, ["band", "key"]).join(folds, "row").withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
              .withColumn("bin", F.pmod(F.xxhash64("band", "key"), F.lit(bins)))
-             .select("bin", "low", "high", "band", "key", "own", "doc_id", "size", "part", "fold"))
+             .select("bin", "low", "high", "band", "key", "own", "row", "size", "part", "fold"))
 
     def run(table: pa.Table) -> pa.Table:
-        band, key, own, ids, size, part = (table.column(c).to_numpy() for c in ("band", "key", "own", "doc_id", "size", "part"))
+        band, key, own, ids, size, part = (table.column(c).to_numpy() for c in ("band", "key", "own", "row", "size", "part"))
         fold = np.frombuffer(b"".join(table.column("fold").to_pylist()), dtype=np.uint64).reshape(len(ids), -1)
         low, high = table.column("low")[0].as_py(), table.column("high")[0].as_py()
         order = np.lexsort((key, band))
@@ -181,49 +190,65 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                     near.append(shared > 0 and 100 * shared >= THRESHOLD * (len(x) + len(y) - shared))
                 yield part.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
-    s, t = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("s")), texts.select(F.col("doc_id").alias("b"), F.col("text").alias("t"))
+    s, t = texts.select(F.col("row").alias("a"), F.col("text").alias("s")), texts.select(F.col("row").alias("b"), F.col("text").alias("t"))
     return pairs.join(s, "a").join(t, "b").select("a", "b", "s", "t").mapInArrow(run, "a long, b long")
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every document.
-
-    ``component_id`` is the smallest id that links reach, the document's own included; ``kept`` marks
-    the one document of each group that stays.
-    """
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketched = saved(sketch_texts(docs))
-    classes = sketched.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("chosen"))
-    members = sketched.where("same is not null").select("doc_id", "same").join(classes, "same").select("doc_id", "chosen")
-    distinct = sketched.join(classes.select(F.col("chosen").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "n_shingles", "bands", "sketch")
-    banded = distinct.select("doc_id", F.col("n_shingles").alias("size"), F.posexplode("bands").alias("band", "key"))
+def _judged(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The result of every row with its key, and ``docs`` with the key, repeated rows once."""
+    keyed = _keyed(docs)
+    wordless = F.array("_id", "_text", F.lit(0).cast("long"))  # longer than the hashes of a set
+    sketched = saved(sketch_texts(keyed).withColumn("same", F.coalesce("same", wordless)).withColumn("row", F.monotonically_increasing_id()))
+    if not sketched.groupBy(*_KEY).count().where("count > 1").isEmpty():
+        keyed = keyed.dropDuplicates(_KEY)
+    # the smallest id of a class stands for it in the result, a null one only if there is no other
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
+    classes = saved(sketched.groupBy("same").agg(F.min("row").alias("chosen"), first))
+    distinct = sketched.where("n_shingles > 0").join(classes.select(F.col("chosen").alias("row")), "row", "left_semi").select("row", *_KEY, "n_shingles", "bands", "sketch")
+    banded = distinct.select("row", F.col("n_shingles").alias("size"), F.posexplode("bands").alias("band", "key"))
     shared = banded.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    groups = saved(banded.join(shared, ["band", "key"], "left_semi").select("band", "key", "doc_id", "size", F.col("doc_id").alias("part")))
-    candidates = groups.select("doc_id").distinct()
-    sketches, texts = saved(distinct.join(candidates, "doc_id", "left_semi").select("doc_id", "sketch")), saved(texts.join(candidates, "doc_id", "left_semi"))
+    groups = saved(banded.join(shared, ["band", "key"], "left_semi").select("band", "key", "row", "size", F.col("row").alias("part")))
+    candidates = distinct.join(groups.select("row").distinct(), "row", "left_semi")
+    sketches, texts = saved(candidates.select("row", "sketch")), saved(keyed.select(*_KEY, "text").join(candidates.select("row", *_KEY), _KEY).select("row", "text"))
 
     found, parts = None, None
     for turn in range(LEADER_ROUNDS + 1):
         if turn < LEADER_ROUNDS:
-            draw = F.xxhash64("doc_id", "band", F.lit(turn))
-            chosen = F.struct(F.col("doc_id").alias("a"), F.col("part").alias("own"), F.col("size").alias("large"))
+            draw = F.xxhash64("row", "band", F.lit(turn))
+            chosen = F.struct(F.col("row").alias("a"), F.col("part").alias("own"), F.col("size").alias("large"))
             leaders = groups.groupBy("band", "key").agg(F.min_by(chosen, draw).alias("leader"))
             pairs = (groups.join(leaders, ["band", "key"]).where("part != leader.own").where(_near_sizes("size", "leader.large"))
-                     .select("leader.a", F.col("doc_id").alias("b")))
+                     .select("leader.a", F.col("row").alias("b")))
             new = saved(_confirmed(_plausible(_ordered(pairs), sketches), texts))
         else:
             new = saved(_confirmed(_ordered(_open_pairs(groups, texts)), texts))
         if not new.isEmpty():
             found = new if found is None else found.union(new)
             parts = connected_components(found)
-            groups = (groups.drop("part").join(parts.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-                      .select("band", "key", "doc_id", "size", F.coalesce("component", "doc_id").alias("part")))
+            groups = (groups.drop("part").join(parts.withColumnRenamed("id", "row"), "row", "left")
+                      .select("band", "key", "row", "size", F.coalesce("component", "row").alias("part")))
         if turn < LEADER_ROUNDS:
             split = groups.groupBy("band", "key").agg((F.min("part") != F.max("part")).alias("several")).where("several").drop("several")
             groups = saved(groups.join(split, ["band", "key"], "left_semi"))
     if parts is None:
-        parts = members.select(F.col("chosen").alias("id"), F.col("chosen").alias("component")).limit(0)
-    grouped = members.join(parts, members.chosen == parts.id, "left").select("doc_id", F.coalesce("component", "chosen").alias("component_id"))
-    return (sketched.select("doc_id", "n_shingles").join(grouped, "doc_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("component_id") == F.col("doc_id")))
+        parts = classes.select(F.col("chosen").alias("id"), F.col("chosen").alias("component")).limit(0)
+    placed = classes.join(parts, classes.chosen == parts.id, "left").select("same", "first", F.coalesce("component", "chosen").alias("component"))
+    heads = placed.groupBy("component").agg(F.min("first").alias("head"))
+    result = (sketched.select("row", "doc_id", *_KEY, "n_shingles", "same").join(placed.join(heads, "component").select("same", "head"), "same")
+              .select("doc_id", "n_shingles", F.col("head.doc_id").alias("component_id"), (F.col("row") == F.col("head.row")).alias("kept"), *_KEY))
+    return result, keyed
+
+
+def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every row.
+
+    ``component_id`` is the smallest id that links reach, the document's own included; ``kept`` marks
+    the one row of each group that stays.
+    """
+    return _judged(docs)[0].drop(*_KEY)
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One row of each group of near duplicates, all columns kept."""
+    judged, once = _judged(docs)
+    return once.join(judged.where("kept").select(*_KEY), _KEY, "left_semi").select(*docs.columns)

@@ -54,6 +54,20 @@ def test_near_duplicates_match_all_pairs(docs):
     assert found == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_repeated_rows_and_rows_without_id(spark):
+    one, two, three = (" ".join(words(s, 50)) for s in (101, 102, 103))
+    rows = [(1, one), (1, one), (1, one), (2, two), (2, three), (None, one), (None, " ".join(words(104, 50))), (3, ""), (3, ""), (4, two + " more")]
+    df = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string")
+    found = near_duplicates.near_duplicate_groups(df).collect()
+    assert len(found) == len(rows)
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in found if r.kept) == [(0, 0), (1, 1), (2, 2), (2, 2), (3, 3)]
+    left = dict(corpus_pipeline.STAGES)["near duplicates"](spark, df, "").collect()
+    assert sorted(r.text for r in left if r.doc_id != 2) == sorted(["", one, rows[6][1]]) and len(left) == 5 and three in {r.text for r in left}
+    repeats = spark.createDataFrame([(i, " ".join(words(s, 50)), "s") for s, i in enumerate([1] * 20 + [None] * 20)], df.schema)
+    assert [r.taken for r in mixing.mix_sources(repeats).collect()] == [50] * 40
+    assert sorted(r.text for r in mixing.mixed_documents(repeats).collect()) == sorted(r.text for r in repeats.collect())
+
+
 def test_base_scores_match_counts(docs):
     marked = docs.withColumn("held_out", F.col("doc_id") % 4 == 1)
     texts = {r.doc_id: (tokens(r.text) + [None], r.held_out) for r in marked.collect()}
