@@ -18,6 +18,7 @@ from ledgerlens.llm.language_id import identify_languages, train_languages
 from ledgerlens.llm.mixing import mix_sources
 from ledgerlens.llm.near_duplicates import near_duplicate_groups
 from ledgerlens.llm.projected_neighbours import nearest_neighbours
+from ledgerlens.llm.simhash import simhash_groups
 from ledgerlens.llm.token_shards import read_token_shards, write_token_shards
 from ledgerlens.llm.toxicity import score_toxicity, train_toxicity
 from ledgerlens.llm.url_templates import judge_urls
@@ -94,3 +95,8 @@ def embedding_top_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty highest integer inner products for every twentieth vector."""
     vectors = read_table(spark, data_dir, "embeddings")
     return top_inner_products(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint and group of every document."""
+    return simhash_groups(read_table(spark, data_dir, "documents"))
