@@ -4,7 +4,7 @@ Components are scaled and floored to whole numbers; the score of two rows is the
 
 Scores are first bounded from short codes.  A rotated vector is replaced by the signs of its components,
 one bit each, and the vector's stored alignment with that code; what the code doesn't explain is
-coded by its signs in turn, several times over.  A query is cut into bit planes, so its product with a code is a
+rotated and coded in turn, several times over.  A query is cut into bit planes, so its product with a code is a
 few population counts.  By Cauchy and Schwarz the rest of a score is at most the product of the parts of
 both vectors that lie outside the last code.  That gives an interval in which the score lies for certain.
 Rows whose interval can't reach the result are let go after each code, and only the surviving ones are
@@ -40,11 +40,11 @@ def rotation(width: int) -> np.ndarray:
 
 
 def sign_codes(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sign bits (row, code, 64-bit word) and alignments (row, code) of rotated vectors."""
-    rest = vectors @ rotation(vectors.shape[1])
-    count, width = rest.shape
+    """Sign bits (row, code, 64-bit word) and alignments (row, code) of vectors that are rotated before each code."""
+    rest, (count, width) = vectors, vectors.shape
     codes, aligned = np.zeros((count, CODES, -(-width // 64) * 8), dtype=np.uint8), np.zeros((count, CODES))
     for number in range(CODES):
+        rest = rest @ rotation(width)
         positive = rest >= 0
         codes[:, number, :-(-width // 8)] = np.packbits(positive, axis=1, bitorder="little")
         aligned[:, number] = np.abs(rest).mean(axis=1)
@@ -56,48 +56,63 @@ class CodedRows:
     """A block of rows with their codes."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, codes: np.ndarray, aligned: np.ndarray):
-        self.ids, self.vectors, self.codes, self.aligned = ids, vectors, codes, aligned
+        self.ids, self.vectors = ids, vectors
+        self.codes, self.aligned = np.ascontiguousarray(codes.transpose(1, 2, 0)), np.ascontiguousarray(aligned.T)
         length = (vectors.astype(np.float64) ** 2).sum(axis=1)
         self.length = np.sqrt(length)
-        self.rest = np.sqrt(np.maximum(length[:, None] - vectors.shape[1] * np.cumsum(aligned ** 2, axis=1), 0))
+        self.rest = np.sqrt(np.maximum(length - vectors.shape[1] * np.cumsum(self.aligned ** 2, axis=0), 0))
+        self.ones = np.bitwise_count(self.codes).sum(axis=1, dtype=np.int32)
 
     def surviving(self, query: np.ndarray, rows: np.ndarray, keep: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-        """Those of ``rows`` that ``keep(lowest scores, highest scores)`` keeps after every code."""
-        width = len(query)
-        turned = query @ rotation(width)
-        least, step = turned.min(), max(np.ptp(turned) / ((1 << PLANES) - 1), 1e-300)
-        levels = np.rint((turned - least) / step).astype(np.int64)
-        planes = np.zeros((PLANES, self.codes.shape[2] * 8), dtype=np.uint8)
-        planes[:, :-(-width // 8)] = np.packbits(levels >> np.arange(PLANES)[:, None] & 1, axis=1, bitorder="little")
-        planes, weights = planes.view("<u8"), step * 2.0 ** np.arange(PLANES)
-        approximate = least + step * levels
-        off, total, square = np.abs(turned - approximate).sum(), approximate.sum(), float(turned @ turned)
-        score, slack = np.zeros(len(rows)), 1e-9 * np.sqrt(square) * self.length[rows] + 1e-6
+        """Those of ``rows`` that ``keep(lowest scores, highest scores)`` keeps after every second code."""
+        turned, width = query, len(query)
+        score, error, square = np.zeros(len(rows)), np.zeros(len(rows)), float(query @ query)
         for number in range(CODES):
-            code, part = self.codes[rows, number], self.aligned[rows, number]
-            found = np.bitwise_count(code[:, None, :] & planes).sum(axis=2) @ weights
-            product = 2 * (found + least * np.bitwise_count(code).sum(axis=1)) - total  # code of +1 and -1 times query
-            score, slack = score + part * product, slack + part * off
-            outside = np.sqrt(np.maximum(square - np.maximum(np.abs(product) - off, 0) ** 2 / width, 0))
-            most = self.rest[rows, number] * outside + slack
-            kept = keep(score - most, score + most)
-            rows, score, slack = rows[kept], score[kept], slack[kept]
+            turned = turned @ rotation(width)
+            least, step = turned.min(), max(np.ptp(turned) / ((1 << PLANES) - 1), 1e-300)
+            levels = np.rint((turned - least) / step).astype(np.int64)
+            approximate = least + step * levels
+            off = np.abs(turned - approximate).sum()
+            planes = np.zeros((PLANES, self.codes.shape[1] * 8), dtype=np.uint8)
+            planes[:, :-(-width // 8)] = np.packbits(levels >> np.arange(PLANES)[::-1, None] & 1, axis=1, bitorder="little")
+            found = np.zeros(len(rows), dtype=np.int32)
+            words = [word[rows] for word in self.codes[number]]
+            for plane in planes.view("<u8"):  # highest bit first
+                found <<= 1
+                for word, bits in zip(words, plane):
+                    found += np.bitwise_count(word & bits)
+            # product of the query with a code of +1 and -1
+            product = (2 * step) * found + (2 * least) * self.ones[number, rows] - approximate.sum()
+            part = self.aligned[number, rows]
+            score += part * product
+            error += part * off
+            if number % 2:
+                outside = np.sqrt(np.maximum(square - np.maximum(np.abs(product) - off, 0) ** 2 / width, 0))
+                most = self.rest[number, rows] * outside + error + (1e-9 * np.sqrt(square) * self.length[rows] + 1e-6)
+                kept = keep(score - most, score + most)
+                rows, score, error = rows[kept], score[kept], error[kept]
         return rows
 
-    def best(self, query: np.ndarray, rows: np.ndarray, k: int, least: float = -np.inf, most: float = np.inf) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` highest scores from ``least`` to ``most`` among ``rows``, ties by id."""
+    def best(self, query: np.ndarray, rows: np.ndarray, k: int, ranges: list[tuple[float, float]]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each range of scores, the ids and scores of its ``k`` highest ones among ``rows``, ties by id."""
 
         def keep(low: np.ndarray, high: np.ndarray) -> np.ndarray:
-            sure = low[(low >= least) & (high <= most)]
-            enough = np.partition(sure, len(sure) - k)[len(sure) - k] if len(sure) >= k else -np.inf
-            return (high >= max(least, enough)) & (low <= most)
+            kept = np.zeros(len(low), dtype=bool)
+            for least, most in ranges:
+                sure = low[(low >= least) & (high <= most)]
+                if len(sure) >= k:
+                    least = np.partition(sure, len(sure) - k)[len(sure) - k]
+                kept |= (high >= least) & (low <= most)
+            return kept
 
         rows = self.surviving(query, rows, keep)
         scores = self.vectors[rows] @ query
-        valid = (scores >= least) & (scores <= most)
-        rows, scores = rows[valid], scores[valid]
-        first = np.lexsort((self.ids[rows], -scores))[:k]
-        return self.ids[rows[first]], scores[first]
+        out = []
+        for least, most in ranges:
+            valid = np.flatnonzero((scores >= least) & (scores <= most))
+            first = valid[np.lexsort((self.ids[rows[valid]], -scores[valid]))[:k]]
+            out.append((self.ids[rows[first]], scores[first]))
+        return out
 
 
 def _coded(vectors: DataFrame) -> DataFrame:
@@ -172,16 +187,15 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int =
 
     def same_label(anchor: dict, query: np.ndarray, block: CodedRows, begin: int, end: int) -> Iterator[tuple]:
         others = np.arange(begin, end)
-        found = block.best(query, others[block.ids[begin:end] != anchor["id"]], positives)
+        found, = block.best(query, others[block.ids[begin:end] != anchor["id"]], positives, [(-np.inf, np.inf)])
         return ((anchor["id"], id_, score) for id_, score in zip(*found))
 
     def other_labels(anchor: dict, query: np.ndarray, block: CodedRows, begin: int, end: int) -> Iterator[tuple]:
         others = np.concatenate([np.arange(begin), np.arange(end, len(block.ids))])
-        for positive in anchor["positives"]:
-            score = positive["score"]
-            # whole numbers, so that no rounding decides
-            found = block.best(query, others, negatives, -(-lowest * score // 100), highest * score // 100)
-            yield from ((anchor["id"], positive["id"], id_, score, negative) for id_, negative in zip(*found))
+        # bounds in whole numbers, so that no rounding decides
+        ranges = [(-(-lowest * p["score"] // 100), highest * p["score"] // 100) for p in anchor["positives"]]
+        for positive, found in zip(anchor["positives"], block.best(query, others, negatives, ranges)):
+            yield from ((anchor["id"], positive["id"], id_, positive["score"], negative) for id_, negative in zip(*found))
 
     near = _in_blocks(anchors, rows, blocks, "anchor long, id long, score long", same_label)
     place = F.row_number().over(Window.partitionBy("anchor").orderBy(F.desc("score"), "id"))
