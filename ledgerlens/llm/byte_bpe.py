@@ -18,6 +18,7 @@ import codecs
 import gc
 import hashlib
 from collections.abc import Iterable, Iterator
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.text import release_memory
+
 #: Split pattern that the rank files are made for.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -38,9 +41,13 @@ _NEVER = 1 << 40  # rank of a pair that never merges
 
 
 class MergeTransducer:
-    """Encodes the pieces of split texts; caches are emptied when they reach their bound."""
+    """Encodes the pieces of split texts and keeps what it learned, within bounds.
+
+    Known pieces are kept in two generations: one that comes again moves to the younger, and when that
+    is full, the older is forgotten.  States are all forgotten when they are too many.
+    """
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 200_000, max_pieces: int = 600_000):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 100_000, max_pieces: int = 400_000):
         self.ranks, self.max_states, self.max_pieces = ranks, max_states, max_pieces
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.children: list[dict[int, int]] = [{}]
@@ -59,13 +66,16 @@ class MergeTransducer:
                 self.ending[node] = rank
         self.follows: dict[int, bool] = {}  # token before << 32 | token
         self.pieces: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self._restart()
 
     def _restart(self) -> None:
         """Forget all states but the first.  States are numbers, so that nothing refers in circles."""
         self.guesses: list[tuple] = []  # by state: (node in the token trie, token before, tokens owed) each
         self.numbers: dict[tuple, int] = {}
-        self.arcs: dict[int, tuple[int, tuple[int, ...]]] = {}  # state * 256 + byte -> next state, tokens put out
+        self.put_out: list[tuple[int, ...]] = [()]
+        self.put_out_numbers: dict[tuple, int] = {(): 0}
+        self.arcs: dict[int, int] = {}  # state << 8 | byte -> next state << 32 | number of the tokens put out
         self._state(((0, -1, ()),))
 
     def _state(self, guesses: tuple) -> int:
@@ -100,15 +110,15 @@ class MergeTransducer:
                 limit, left = rank_left, left[self.cuts[left]:]
             else:
                 limit, right = rank_right + 1, right[:self.cuts[right]]
-        if len(self.follows) >= 4 * self.max_states:
+        if len(self.follows) >= 400_000:
             self.follows.clear()
         self.follows[before << 32 | token] = apart
         return apart
 
-    def _arc(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """Read one byte: advance every guess, and end the token that may end here."""
+    def _read(self, guesses: tuple, byte: int) -> tuple[tuple, tuple[int, ...]]:
+        """Read one byte: advance every guess, and end the token that may end here.  Also the tokens put out."""
         after, children, ending, follows = [], self.children, self.ending, self.follows
-        for node, before, owed in self.guesses[state]:
+        for node, before, owed in guesses:
             if (child := children[node].get(byte)) is None:
                 continue
             if children[child]:  # a longer token may follow
@@ -119,37 +129,62 @@ class MergeTransducer:
                     apart = self._may_follow(before, token)
                 if apart:
                     after.append((0, token, (*owed, token)))
-        shared = 0
-        first = after[0][2]
-        while all(len(g[2]) > shared and g[2][shared] == first[shared] for g in after) and len(first) > shared:
-            shared += 1
-        arc = self._state(tuple((node, before, owed[shared:]) for node, before, owed in after)), first[:shared]
-        self.arcs[state << 8 | byte] = arc
-        return arc
+        first, shared = after[0][2], 0
+        for at, token in enumerate(first):
+            for guess in after:
+                if len(guess[2]) <= at or guess[2][at] != token:
+                    break
+            else:
+                shared += 1
+                continue
+            break
+        if shared:
+            return tuple([(node, before, owed[shared:]) for node, before, owed in after]), first[:shared]
+        return tuple(after), ()
 
     def encode_piece(self, piece: bytes) -> list[int]:
+        """Follow known arcs; the first unknown one is kept, and what comes behind it is read without keeping."""
         if (whole := self.ranks.get(piece)) is not None:
             return [whole]
         if len(self.guesses) > self.max_states:
             self._restart()
         state, out, arcs = 0, [], self.arcs
-        for byte in piece:
-            state, done = arcs.get(state << 8 | byte) or self._arc(state, byte)
-            if done:
+        for at, byte in enumerate(piece):
+            arc = arcs.get(state << 8 | byte)
+            if arc is None:
+                guesses, done = self._read(self.guesses[state], byte)
+                number = self.put_out_numbers.setdefault(done, len(self.put_out))
+                if number == len(self.put_out):
+                    self.put_out.append(done)
+                arcs[state << 8 | byte] = self._state(guesses) << 32 | number
                 out += done
-        out += next((owed for node, _, owed in self.guesses[state] if node == 0), ())
+                for byte in piece[at + 1:]:
+                    guesses, done = self._read(guesses, byte)
+                    if done:
+                        out += done
+                break
+            state = arc >> 32
+            if done := arc & 0xFFFFFFFF:
+                out += self.put_out[done]
+        else:
+            guesses = self.guesses[state]
+        out += next((owed for node, _, owed in guesses if node == 0), ())
         return out
 
     def encode(self, pieces: Iterable[str]) -> bytes:
         """Ids of all pieces as little-endian unsigned 32-bit integers."""
-        known, out = self.pieces, []
+        known, older, out = self.pieces, self.older, []
         for piece in pieces:
             ids = known.get(piece)
             if ids is None:
-                ids = np.array(self.encode_piece(piece.encode("utf-8")), dtype="<u4").tobytes()
-                if len(known) >= self.max_pieces:
-                    known.clear()
+                ids = older.get(piece)
+                if ids is None:
+                    numbers = self.encode_piece(piece.encode("utf-8"))
+                    ids = pack(f"<{len(numbers)}I", *numbers)
                 if len(piece) <= 64:
+                    if 2 * len(known) >= self.max_pieces:
+                        self.older = older = known
+                        self.pieces = known = {}
                     known[piece] = ids
             out.append(ids)
         return b"".join(out)
@@ -166,18 +201,20 @@ def decode_stream(chunks: Iterable[Iterable[int]], tokens: dict[int, bytes]) ->
 _CODERS: dict[str, tuple[MergeTransducer, regex.Pattern]] = {}
 
 
-def _coder(rank_file: str) -> tuple[MergeTransducer, regex.Pattern]:
+def _coder(rank_file: str, keep: int) -> tuple[MergeTransducer, regex.Pattern]:
     """One transducer for each worker process, so that what a task has learned serves the next."""
     if rank_file not in _CODERS:
-        _CODERS[rank_file] = MergeTransducer(read_ranks(rank_file)), regex.compile(SPLIT_PATTERN)
+        release_memory()
+        _CODERS[rank_file] = MergeTransducer(read_ranks(rank_file), keep // 4, keep), regex.compile(SPLIT_PATTERN)
         gc.freeze()  # the trie stays for good; collections need not visit it
     return _CODERS[rank_file]
 
 
-def encode_documents(docs: DataFrame, rank_file: str, text: str = "text", chunk: int = 4096) -> DataFrame:
+def encode_documents(docs: DataFrame, rank_file: str, text: str = "text", chunk: int = 4096, keep: int = 400_000) -> DataFrame:
     """Replace ``text`` by ``ids``, ``n_tokens``, and the SHA-256 of the ids and of the decoded text.
 
     ``ids`` holds little-endian unsigned 32-bit integers; ``rank_file`` must exist on every worker.
+    A worker keeps the ids of at most ``keep`` pieces: fewer take less memory and more time.
     """
     added = ["ids", "n_tokens", "ids_sha256", "decoded_sha256"]
     others = [c for c in docs.columns if c != text and c not in added]
@@ -185,7 +222,7 @@ def encode_documents(docs: DataFrame, rank_file: str, text: str = "text", chunk:
                          F.lit("").alias("ids_sha256"), F.lit("").alias("decoded_sha256")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        machine, pattern = _coder(rank_file)
+        machine, pattern = _coder(rank_file, keep)
         for batch in batches:
             for begin in range(0, batch.num_rows, 256):
                 part = batch.slice(begin, 256)

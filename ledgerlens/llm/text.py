@@ -6,6 +6,7 @@ A word is a longest run of bytes other than space and the control characters 9 t
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,14 @@ _BYTE_VALUE[IS_SPACE] = 0
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
+def release_memory() -> None:
+    """Give memory that this process has freed back to the system; Python workers live on between tasks and stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (a bijection)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

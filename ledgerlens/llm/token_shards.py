@@ -32,7 +32,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.text import IS_SPACE, LOWER, mix, text_bytes, text_slices, word_starts
+from ledgerlens.llm.text import IS_SPACE, LOWER, mix, release_memory, text_bytes, text_slices, word_starts
 
 MAGIC = 0x3130534449544F4B
 _LOAD = 2  # bits for each key of a level
@@ -133,7 +133,7 @@ def _words(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.searchsorted(starts, offsets)
 
 
-def _encode_words(tokenizer_file: str, column: pa.Array, end_id: int, dtype: str, max_words: int = 300_000) -> list[bytes]:
+def _encode_words(tokenizer_file: str, column: pa.Array, end_id: int, dtype: str, max_words: int = 200_000) -> list[bytes]:
     """Ids of every text plus the end id.
 
     The tokenizer drops white space before it looks for tokens, so a text's ids are those of
@@ -156,7 +156,7 @@ def _encode_words(tokenizer_file: str, column: pa.Array, end_id: int, dtype: str
             else:
                 unknown.append(word)
     # a last dot or comma after a letter is a token of its own: "word," shares the ids of "word"
-    stems = {w: w[:-1] if w[-1:] in (".", ",") and w[-2:-1].isalpha() else w for w in unknown}
+    stems = {w: w[:-1] if w[-1:] in (".", ",") and w[-2:-1].lower()[-1:].isalpha() else w for w in unknown}
     fresh = list(set(stems.values()).difference(recent))
     for begin in range(0, len(fresh), 20_000):
         part = fresh[begin:begin + 20_000]
@@ -168,6 +168,8 @@ def _encode_words(tokenizer_file: str, column: pa.Array, end_id: int, dtype: str
     pieces = [recent[w] for w in distinct] + [np.array([end_id], dtype=dtype).tobytes()]
     if len(recent) > max_words:
         _WORD_IDS[:] = [{}, recent]
+        del older
+        release_memory()
     lengths = np.array([len(p) for p in pieces]) // np.dtype(dtype).itemsize
     heads = np.concatenate([[0], np.cumsum(lengths)[:-1]])
     pool = np.frombuffer(b"".join(pieces), dtype=dtype)
