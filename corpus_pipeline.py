@@ -42,7 +42,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, with digests of the ids and of the text decoded from them."""
-    return encode_documents(docs.select("doc_id", "source", "text"), tokenizer_path("byte_bpe_multi_50k.tiktoken"))
+    return encode_documents(docs.select("doc_id", "source", "text"), tokenizer_path("byte_bpe_multi_50k.tiktoken"), keep=120_000)
 
 
 STAGES = [
