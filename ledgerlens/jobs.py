@@ -19,17 +19,30 @@ from ledgerlens.operators.shaping import shape_ledger as _shape
 BUDGET_LIMIT = 10000.0
 
 
+SHAPED_FROM = (t.LEDGER, t.CATEGORY_LABELS, t.MERCHANT_ALIASES)
+
+
 def shaped_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver ledger of ``data_dir`` shaped for analysis (repeats dropped, labels, flags)."""
-    return _shape(t.read_table(spark, data_dir, t.LEDGER),
-                  t.read_table(spark, data_dir, t.CATEGORY_LABELS),
-                  t.read_table(spark, data_dir, t.MERCHANT_ALIASES))
+    """The shaped ledger of ``data_dir``, read from its stored snapshot; new content is shaped and stored first."""
+    from ledgerlens.plans.snapshot import current_snapshot
+    return current_snapshot(spark, [t.table_path(data_dir, name) for name in SHAPED_FROM])
 
 
 # --- shaping and selection -------------------------------------------------------------
 
 def shape_ledger(spark, data_dir):
-    return shaped_ledger(spark, data_dir)
+    """The silver ledger shaped for analysis (repeats dropped, labels, flags), without a snapshot."""
+    return _shape(*(t.read_table(spark, data_dir, name) for name in SHAPED_FROM))
+
+
+def shaped_ledger_snapshot(spark, data_dir):
+    """Store the shaped ledger by invoice month and report what each month holds."""
+    from ledgerlens.plans import snapshot
+    from ledgerlens.session import new_work_dir
+    from ledgerlens.sources.layers import LayerStore
+    store = LayerStore(spark, new_work_dir(spark, "snapshot"))
+    snapshot.store_snapshot(store, *(t.read_table(spark, data_dir, name) for name in SHAPED_FROM))
+    return snapshot.snapshot_months(snapshot.read_snapshot(store))
 
 
 def default_months(spark, data_dir, period: str = "12"):

@@ -88,3 +88,17 @@ INGEST_REPORT_SCHEMA = T.StructType([
     T.StructField("inserted", T.LongType()),
     T.StructField("skipped", T.LongType()),
 ])
+
+# Silver shaped for analysis, stored by invoice month.
+SHAPED_SCHEMA = T.StructType(
+    [T.StructField("line_id", T.LongType()), T.StructField("date", T.DateType()), T.StructField("date_buy", T.DateType()),
+     T.StructField("id", T.StringType()), T.StructField("holder", T.StringType()), T.StructField("cost", MONEY),
+     T.StructField("installment", T.IntegerType()), T.StructField("total_installments", T.IntegerType())]
+    + [T.StructField(c, T.StringType()) for c in ("source_file", "category", "category_label", "motivation", "categorized_by")]
+    + [T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
+       T.StructField("year_month", T.StringType()), T.StructField("buy_year_month", T.StringType())]
+    + [T.StructField(c, T.BooleanType()) for c in ("is_installment", "is_payment", "is_refund")]
+    + [T.StructField("day_of_week", T.StringType()), T.StructField("day", T.IntegerType())])
+
+# Keys of the charges that a store holds, by invoice month.
+CHARGE_KEYS_SCHEMA = T.StructType([T.StructField("row_key", T.StringType()), T.StructField("invoice_month", T.StringType())])

@@ -32,7 +32,7 @@ class EmptyContentError(ValueError):
     """A replace with no rows was refused; the stored layer is unchanged."""
 
 
-class _Files:
+class Files:
     """Small-file access through Hadoop's FileSystem, so paths may be HDFS or object stores."""
 
     def __init__(self, spark: SparkSession):
@@ -54,6 +54,14 @@ class _Files:
             return []
         return [s.getPath().getName() for s in self._fs(p).listStatus(self._path(p))]
 
+    def state(self, p: str) -> list[tuple[str, int, int]]:
+        """(path, length, modification time) of the file ``p`` or of every file below it."""
+        found, files = [], self._fs(p).listFiles(self._path(p), True)
+        while files.hasNext():
+            f = files.next()
+            found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+        return sorted(found)
+
     def read_text(self, p: str) -> str:
         stream = self._fs(p).open(self._path(p))
         try:
@@ -95,7 +103,7 @@ class LayerStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = dict(LAYER_SCHEMAS if schemas is None else schemas)
-        self._files = _Files(spark)
+        self._files = Files(spark)
 
     # --- manifest ------------------------------------------------------------------
     def _versions(self) -> list[int]:

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from ledgerlens.operators.ingest import ingest_invoice_batch
 from ledgerlens.schemas import INGEST_REPORT_SCHEMA
 from ledgerlens.sources.layers import LayerStore
-from ledgerlens.streaming.ledger_stream import _run
+from ledgerlens.streaming.ledger_stream import run_available
 
 UPLOAD_SCHEMA = T.StructType([
     T.StructField("upload_id", T.LongType()),
@@ -28,9 +28,8 @@ REPORT = "ingest_report"
 ARRIVAL_ORDER = ("uploaded_at", "upload_id", "line_no")
 
 
-def run_invoice_stream(spark: SparkSession, source_dir: str, store: LayerStore, checkpoint: str,
-                       max_batches: int | None = None) -> DataFrame:
-    """Ingest the uploads available in ``source_dir``; returns the per-upload counts so far."""
+def run_invoice_stream(spark: SparkSession, source_dir: str, store: LayerStore, checkpoint: str) -> DataFrame:
+    """Ingest the uploads that arrived in ``source_dir`` since the last call; returns the counts of all uploads so far."""
     store.schemas.setdefault(REPORT, INGEST_REPORT_SCHEMA)
     store.create()
 
@@ -41,7 +40,6 @@ def run_invoice_stream(spark: SparkSession, source_dir: str, store: LayerStore,
         ingest_invoice_batch(batch, store, notes={"stream_batch": batch_id}, order=ARRIVAL_ORDER,
                              report_layer=REPORT)
 
-    stream = spark.readStream.schema(UPLOAD_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source_dir)
-    writer = stream.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
-    _run(writer, max_batches)
+    stream = spark.readStream.schema(UPLOAD_SCHEMA).parquet(source_dir)
+    run_available(stream.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint))
     return store.read(REPORT)

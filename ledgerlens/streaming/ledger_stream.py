@@ -1,90 +1,46 @@
 """Ledger lines arriving as a stream: drop repeats, keep running monthly spend.
 
-Lines arrive as Parquet files in ``ingested_at`` order.  Repeats (equal
-charge key) are dropped by a stateful operator that remembers every key it
-has seen in Spark's checkpointed state store, so memory of keys survives
-micro-batches, restarts and lost executors.  Running totals are kept as
-per-batch partial aggregates written idempotently (a replayed batch
-overwrites its own output), and the current totals are their sum.
+Lines arrive as Parquet files.  Of each micro-batch the first line of every charge is kept, unless
+an earlier micro-batch kept one.  Kept lines are stored by invoice month, and equal charges
+have equal invoice dates, so a micro-batch is compared with the stored lines of its own months only.
+The kept lines, the sums they add to each purchase month and the number of the micro-batch are published in
+one step.  A micro-batch that runs again after a failure finds its number and changes nothing.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.readwriter import DataStreamWriter
 
 from ledgerlens.functions import lookups
-from ledgerlens.operators.shaping import canonical_merchant
+from ledgerlens.operators.shaping import canonical_merchant, dedup_charges
 from ledgerlens.schemas import CHARGE_KEY, SILVER_SCHEMA
+from ledgerlens.sources.layers import LayerStore
 
 LATE_AFTER_DAYS = 60
-SEEN_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
-
-
-def _first_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest line of a charge key the first time the key is seen, nothing afterwards."""
-    frames = [b for b in batches if len(b)]
-    if state.exists or not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True)
-    first = rows.sort_values(["ingested_at", "line_id"], kind="mergesort").head(1)
-    state.update((True,))
-    yield first
-
-
-def first_copies(stream: DataFrame) -> DataFrame:
-    """The stream without repeated charges: each key's first-arriving line, emitted once."""
-    # Ship the state function itself to the Python workers, so they need not import this package.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return stream.groupBy(*CHARGE_KEY).applyInPandasWithState(
-        _first_copy, outputStructType=stream.schema, stateStructType=SEEN_STATE,
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
-
-
-def read_ledger_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Ledger lines from Parquet files landing in ``source_dir``, oldest file first."""
-    return (spark.readStream.schema(SILVER_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
-
-
-def run_dedup_stream(spark: SparkSession, source_dir: str, work_dir: str, max_batches: int | None = None) -> DataFrame:
-    """Process the lines available in ``source_dir``; returns the kept lines written so far.
-
-    Kept lines are appended to ``work_dir/kept`` by the file sink, which
-    records committed batches in its own log: a restart neither loses nor
-    duplicates output.  ``max_batches`` stops after that many micro-batches
-    (a later call resumes from the checkpoint).
-    """
-    kept = first_copies(read_ledger_stream(spark, source_dir)).select("line_id", "ingested_at")
-    writer = (kept.writeStream.format("parquet").option("path", f"{work_dir}/kept")
-              .option("checkpointLocation", f"{work_dir}/checkpoint").outputMode("append"))
-    _run(writer, max_batches)
-    return spark.read.schema("line_id bigint, ingested_at timestamp").parquet(f"{work_dir}/kept")
-
-
-def _run(writer, max_batches: int | None) -> None:
-    if max_batches is None:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-    else:
-        query = writer.trigger(processingTime="0 seconds").start()
-        try:
-            while query.isActive and (query.lastProgress is None or query.lastProgress["batchId"] < max_batches - 1):
-                query.awaitTermination(0.2)
-                if query.lastProgress and query.lastProgress["numInputRows"] == 0 and \
-                        query.status["isDataAvailable"] is False:
-                    break
-        finally:
-            query.stop()
-    if query.exception() is not None:
-        raise query.exception()
+KEPT, MONTHS = "kept_lines", "monthly_sums"
+STREAM_SCHEMAS = {
+    KEPT: T.StructType([*SILVER_SCHEMA.fields, T.StructField("invoice_month", T.StringType())]),
+    MONTHS: T.StructType([T.StructField("buy_year_month", T.StringType()), T.StructField("net", T.DecimalType(28, 2)),
+                          T.StructField("lines", T.LongType()), T.StructField("late_lines", T.LongType())]),
+}
+
+
+def first_arrivals(batch: DataFrame, kept: DataFrame) -> DataFrame:
+    """The first line (ingested_at, line_id) of every charge of ``batch`` that ``kept`` doesn't hold, with its invoice month."""
+    firsts = dedup_charges(batch).withColumn("invoice_month", F.date_format("date", "yyyy-MM"))
+    months = [r[0] for r in firsts.select("invoice_month").distinct().collect()]  # calendar months: always few
+    seen = kept.where(F.col("invoice_month").isin(months) | F.col("invoice_month").isNull()).select(*[F.col(c).alias(f"seen_{c}") for c in CHARGE_KEY])
+    same = [F.col(c).eqNullSafe(F.col(f"seen_{c}")) for c in CHARGE_KEY]
+    return firsts.join(seen, same, "left_anti")
+
+
+def run_available(writer: DataStreamWriter) -> None:
+    """Process what has arrived, then stop; the next call goes on from the checkpoint."""
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 def shaped_lines(lines: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -96,7 +52,7 @@ def shaped_lines(lines: DataFrame, aliases: DataFrame) -> DataFrame:
         F.date_format("date_buy", "yyyy-MM").alias("buy_year_month"))
 
 
-def monthly_partials(batch: DataFrame) -> DataFrame:
+def monthly_sums(batch: DataFrame) -> DataFrame:
     """Per purchase month of one micro-batch: net, lines and late lines (payments and undated lines out)."""
     late = F.col("ingested_at") > F.to_timestamp(F.date_add("date_buy", LATE_AFTER_DAYS))
     rows = batch.filter(~F.col("is_payment") & F.col("date_buy").isNotNull())
@@ -105,30 +61,33 @@ def monthly_partials(batch: DataFrame) -> DataFrame:
         F.count(F.when(late, 1)).alias("late_lines"))
 
 
-def run_monthly_spend_stream(spark: SparkSession, source_dir: str, work_dir: str, aliases: DataFrame,
-                             max_batches: int | None = None) -> DataFrame:
-    """Running net spend per purchase month over the lines available in ``source_dir``.
+def run_ledger_stream(spark: SparkSession, source_dir: str, store: LayerStore, checkpoint: str, aliases: DataFrame) -> None:
+    """Take in the lines that arrived in ``source_dir`` since the last call."""
+    store.schemas.update(STREAM_SCHEMAS)
+    store.create()
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        done = store.note("ledger_batch")
+        if done is not None and batch_id <= done:
+            return
+        new = first_arrivals(batch, store.read(KEPT)).persist()
+        try:
+            store.commit(appends={KEPT: new, MONTHS: monthly_sums(shaped_lines(new, aliases))},
+                         partition_by={KEPT: ["invoice_month"]}, notes={"ledger_batch": batch_id})
+        finally:
+            new.unpersist()
 
-    Each micro-batch writes its partial sums under ``partials/batch=<id>``
-    (overwritten if the batch is replayed after a failure); the result is
-    the sum of all partials, so late lines update their month.
-    """
-    kept = first_copies(read_ledger_stream(spark, source_dir))
-    partials_dir = f"{work_dir}/partials"
+    stream = spark.readStream.schema(SILVER_SCHEMA).parquet(source_dir)
+    run_available(stream.writeStream.foreachBatch(take_in).option("checkpointLocation", checkpoint))
 
-    def write_partials(batch: DataFrame, batch_id: int) -> None:
-        monthly_partials(shaped_lines(batch, aliases)).write.mode("overwrite").parquet(f"{partials_dir}/batch={batch_id}")
 
-    writer = (kept.writeStream.foreachBatch(write_partials)
-              .option("checkpointLocation", f"{work_dir}/checkpoint"))
-    _run(writer, max_batches)
-    return current_monthly_spend(spark, partials_dir)
+def kept_lines(store: LayerStore) -> DataFrame:
+    """``line_id`` and ``ingested_at`` of the lines kept so far."""
+    return store.read(KEPT).select("line_id", "ingested_at")
 
 
-def current_monthly_spend(spark: SparkSession, partials_dir: str) -> DataFrame:
-    """Sum of the partial aggregates written so far: (buy_year_month, net, lines, late_lines)."""
-    schema = "buy_year_month string, net decimal(28,2), lines bigint, late_lines bigint, batch long"
-    parts = spark.read.schema(schema).parquet(partials_dir)
-    return parts.groupBy("buy_year_month").agg(
+def current_monthly_spend(store: LayerStore) -> DataFrame:
+    """Net spending, lines and late lines of each purchase month so far."""
+    return store.read(MONTHS).groupBy("buy_year_month").agg(
         F.sum("net").cast("decimal(18,2)").alias("net"), F.sum("lines").cast("long").alias("lines"),
         F.sum("late_lines").cast("long").alias("late_lines"))
