@@ -22,14 +22,6 @@ def bounded_rows(df: DataFrame, limit: int = MAX_LITERAL_ROWS) -> list | None:
     return None if len(rows) > limit else rows
 
 
-def category_labels(labels: DataFrame) -> list[tuple[str, str, int]]:
-    """(category, label, position) of the category dimension, in display order."""
-    rows = bounded_rows(labels.select("category", "label", "position"))
-    if rows is None:
-        raise ValueError("category_labels holds more rows than a category dimension can")
-    return sorted(((r.category, r.label, r.position) for r in rows), key=lambda r: r[2])
-
-
 def is_payment(merchant: Column, upper: Column | None = None) -> Column:
     """A card payment: the merchant text holds one of the payment words, any case."""
     upper = F.upper(merchant) if upper is None else upper

@@ -27,17 +27,34 @@ def money(raw: Column) -> Column:
     Every dot is a thousands separator and the comma is the decimal mark, so
     ``12.34`` reads as 1234.00.
     """
+    return F.coalesce(readable_money(raw), F.lit(0).cast(MONEY))
+
+
+def readable_money(raw: Column) -> Column:
+    """As ``money``, but null when the text is unreadable."""
     text = F.regexp_replace(raw, r"R\$", "")
     text = F.regexp_replace(text, r"(?U)\s", "")  # no-break spaces as well
     text = F.regexp_replace(text, r"\.", "")
     text = F.regexp_replace(text, ",", ".")
-    return F.coalesce(text.try_cast(MONEY), F.lit(0).cast(MONEY))
+    return text.try_cast(MONEY)
 
 
 def _truncated_int(text: Column) -> Column:
+    """The number in a text, truncated, or null."""
     number = F.trim(text).try_cast("double")
     finite = number.isNotNull() & ~F.isnan(number) & (F.abs(number) < 2147483648.0)
-    return F.coalesce(F.when(finite, number.cast("int")), F.lit(0))
+    return F.when(finite, number.cast("int"))
+
+
+def _parts(raw: Column) -> tuple[Column, Column]:
+    parts = F.split(F.replace(raw, F.lit("/"), F.lit(" de ")), " de ")
+    return _truncated_int(F.get(parts, 0)), _truncated_int(F.get(parts, 1))
+
+
+def has_two_numbers(raw: Column) -> Column:
+    """Whether an installment text gives both its number and the total."""
+    first, second = _parts(raw)
+    return F.coalesce(first.isNotNull() & second.isNotNull(), F.lit(False))
 
 
 def installment_parts(raw: Column) -> tuple[Column, Column]:
@@ -46,8 +63,8 @@ def installment_parts(raw: Column) -> tuple[Column, Column]:
     ``/`` is read as `` de ``; each part is a number truncated to int and a
     missing or unreadable part gives 0.
     """
-    parts = F.split(F.replace(raw, F.lit("/"), F.lit(" de ")), " de ")
-    return _truncated_int(F.get(parts, 0)), _truncated_int(F.get(parts, 1))
+    first, second = _parts(raw)
+    return F.coalesce(first, F.lit(0)), F.coalesce(second, F.lit(0))
 
 
 def row_key(date: Column, date_buy: Column, merchant: Column, cost: Column,

@@ -161,6 +161,11 @@ def merchant_alias_map(spark, data_dir):
                                         t.read_table(spark, data_dir, t.MERCHANT_ALIASES))
 
 
+def suggest_merchant_aliases(spark, data_dir):
+    from ledgerlens.operators.aliases import suggest_merchant_aliases as suggest
+    return suggest(t.read_table(spark, data_dir, t.LEDGER), t.read_table(spark, data_dir, t.MERCHANT_ALIASES))
+
+
 # --- categories ----------------------------------------------------------------------------
 
 def category_ranking(spark, data_dir):
@@ -238,6 +243,11 @@ def next_month_commitment(spark, data_dir, limit: float = BUDGET_LIMIT):
         installments.future_installments(shaped_ledger(spark, data_dir)), limit)
 
 
+def audit_installment_plans(spark, data_dir):
+    from ledgerlens.operators.audits import audit_installment_plans as audit
+    return audit(shaped_ledger(spark, data_dir))
+
+
 # --- display, exports and report tables ------------------------------------------------------
 
 def transactions_table(spark, data_dir):
@@ -260,6 +270,15 @@ def export_selection_csv(spark, data_dir, out_path: str | None = None):
     return rows
 
 
+def export_full_ledger(spark, data_dir, out_path: str | None = None):
+    """Write every line but payments with all its columns as CSV; returns the totals of each invoice date."""
+    from ledgerlens.plans import reports
+    from ledgerlens.session import new_work_dir
+    rows = filters.apply_filters(shaped_ledger(spark, data_dir), filters.FilterSpec(months=None))
+    reports.write_full_export(rows, out_path or f"{new_work_dir(spark, 'export')}/ledger")
+    return reports.invoice_date_totals(rows)
+
+
 def invoice_month_report(spark, data_dir, limit: float = BUDGET_LIMIT):
     from ledgerlens.plans import reports
     return reports.invoice_month_report(shaped_ledger(spark, data_dir), limit)
@@ -275,6 +294,15 @@ def dashboard_overview(spark, data_dir):
     return views.as_sections(views.dashboard_overview(shaped_ledger(spark, data_dir)))
 
 
+def selection_overview(spark, data_dir, period: str = "12", initials: str = "ABC",
+                       chosen: tuple[str, ...] = ("food", "groceries", "shopping", "transport"), limit: float = BUDGET_LIMIT):
+    """Headline figures of some categories for the cardholders whose names begin with one of ``initials``."""
+    from ledgerlens.plans import views
+    shaped = shaped_ledger(spark, data_dir)
+    holders = shaped.where(F.substring("holder", 1, 1).isin(list(initials))).select("holder").distinct()
+    return views.selection_overview(shaped, period, holders, list(chosen), limit)
+
+
 def category_detail(spark, data_dir, category: str | None = None):
     from ledgerlens.plans import views
     return views.as_sections(views.category_detail(shaped_ledger(spark, data_dir), category))
@@ -308,6 +336,16 @@ def clean_raw_lines(spark, data_dir):
     return clean(t.read_table(spark, data_dir, t.RAW_LINES))
 
 
+def quarantine_raw_lines(spark, data_dir):
+    """Store the cells of the raw lines that couldn't be read in a quarantine table, and return them."""
+    from ledgerlens.operators.audits import unreadable_cells
+    store = layer_store(spark, data_dir, "quarantine")
+    cells = unreadable_cells(store.read("raw"))
+    store.schemas["quarantine"] = cells.schema
+    store.commit(replaces={"quarantine": cells})
+    return store.read("quarantine")
+
+
 def bronze_row_key(spark, data_dir):
     """Identity key of every bronze line (row_seq, row_key)."""
     from ledgerlens.operators.bronze import clean_raw_lines as clean, with_row_key
@@ -390,14 +428,9 @@ def classifier_batches(spark, data_dir, batch_size: int = 25):
     return categorize.classifier_batches(match_merchants(spark, data_dir), batch_size)
 
 
-def _category_keys(spark, data_dir):
-    from ledgerlens.functions.lookups import category_labels
-    return [k for k, _, _ in category_labels(t.read_table(spark, data_dir, t.CATEGORY_LABELS))]
-
-
 def parse_classifier_replies(spark, data_dir):
     from ledgerlens.sources.replies import parse_classifier_replies as parse
-    return parse(t.read_table(spark, data_dir, t.CLASSIFIER_REPLIES), _category_keys(spark, data_dir))
+    return parse(t.read_table(spark, data_dir, t.CLASSIFIER_REPLIES), t.read_table(spark, data_dir, t.CATEGORY_LABELS))
 
 
 def similarity_categorize_merchants(spark, data_dir):
@@ -416,10 +449,11 @@ def replay_classifier(spark, data_dir):
     return lambda chunk: chunk.select("id").join(answers, "id")
 
 
-def repopulate_silver(spark, data_dir, batch_size: int = 25):
+def repopulate_silver(spark, data_dir, batch_size: int = 25, store=None):
+    """Rebuild silver; a ``store`` of an earlier run that was stopped is gone on with."""
     from ledgerlens.operators.maintenance import bronze_of_raw
     from ledgerlens.plans.refresh import REFRESH_SCHEMAS, repopulate_silver as rebuild
-    store = layer_store(spark, data_dir, "repopulate", REFRESH_SCHEMAS)
+    store = store or layer_store(spark, data_dir, "repopulate", REFRESH_SCHEMAS)
     bronze = bronze_of_raw(t.read_table(spark, data_dir, t.RAW_LINES))
     rebuild(store, bronze, t.read_table(spark, data_dir, t.LEDGER), _dictionary(spark, data_dir),
             replay_classifier(spark, data_dir), batch_size)

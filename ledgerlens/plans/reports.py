@@ -34,9 +34,6 @@ def format_amounts(shaped: DataFrame) -> DataFrame:
                          installment_label(F.col("installment"), F.col("total_installments")).alias("installment_label"))
 
 
-EXPORT_ORDER = [F.col("purchase_date").desc(), F.col("merchant").asc(), F.col("line_id").asc()]
-
-
 def export_rows(shaped: DataFrame, spec: FilterSpec | None = None) -> DataFrame:
     """The selected rows in export form (tidy names, dates as text)."""
     rows = apply_filters(shaped, spec or FilterSpec())
@@ -57,7 +54,7 @@ def write_export_csv(rows: DataFrame, path: str) -> str:
     single downloadable file needs.  The BOM is prepended to the first header
     name so the file starts with it.
     """
-    data = rows.orderBy(*EXPORT_ORDER).drop("line_id")
+    data = rows.orderBy(F.desc("purchase_date"), "merchant", "line_id").drop("line_id")
     first = data.columns[0]
     data = data.withColumnRenamed(first, BOM + first)
     data.coalesce(1).write.mode("errorifexists").option("sep", ";").option("header", True) \
@@ -65,6 +62,24 @@ def write_export_csv(rows: DataFrame, path: str) -> str:
     return path
 
 
+def write_full_export(rows: DataFrame, path: str) -> None:
+    """Write all columns of ``rows`` as ``;``-separated CSV with a header, newest invoice first.
+
+    Ranges of the order are written in parallel as numbered parts, each with the header.  Every cell is quoted, so
+    separators, quotes, line breaks and outer spaces survive; null is an empty cell.
+    """
+    (rows.orderBy(F.desc("date"), "id", "line_id").write.mode("errorifexists")
+     .options(sep=";", header=True, quoteAll=True, escape='"', emptyValue="", nullValue="",
+              ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, encoding="UTF-8").csv(path))
+
+
+def invoice_date_totals(rows: DataFrame) -> DataFrame:
+    """Per invoice date: lines, purchases, refunds and net."""
+    return rows.groupBy("date", "year_month").agg(
+        F.count(F.lit(1)).alias("transactions"), money_sum(F.when(F.col("cost") > 0, F.col("cost"))).alias("gross"),
+        money_sum(F.when(F.col("cost") < 0, F.col("cost"))).alias("refunds"), money_sum("cost").alias("net"))
+
+
 def invoice_month_report(shaped: DataFrame, limit: float = 10000.0) -> DataFrame:
     """One row per invoice month: totals, payments, top category, installment and uncategorized
     shares, and the installments already committed to that month."""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import categories, compare, installments, merchants, spend
+from ledgerlens.operators.common import money, money_sum
 from ledgerlens.operators.filters import FilterSpec, apply_filters, default_months, in_months
 from ledgerlens.operators.shaping import purchases
 
@@ -90,3 +91,29 @@ def as_sections(view: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def selection_overview(shaped: DataFrame, period: str, holders: DataFrame | None, chosen: list[str], limit: float) -> DataFrame:
+    """Headline figures of one selection as a single row: spending, its latest change, next month's installments.
+
+    The months of ``period`` come from the whole ledger; ``holders`` (column ``holder``) and ``chosen`` categories
+    limit all figures.  Rising spending is 'bad', falling 'good', changes below half a percent 'neutral'.
+    """
+    scope = apply_filters(shaped, FilterSpec(months=None, categories=chosen))
+    if holders is not None:
+        scope = scope.join(holders, "holder", "left_semi")
+    months = in_months(scope, default_months(shaped, period)).groupBy("year_month").agg(
+        F.sum("cost").alias("cost"), F.count_if(F.col("cost") > 0).alias("tx"))
+    ordered = F.sort_array(F.collect_list(F.struct("year_month", "cost")), asc=False)  # one entry for each month
+    totals = months.agg(money_sum("cost").alias("total_spent"), F.coalesce(F.sum("tx"), F.lit(0)).alias("tx"), ordered.alias("m"))
+    last, before = F.get("m", F.lit(0)), F.get("m", F.lit(1))["cost"].cast("double")
+    change = F.when(before > 0, 100 * (last["cost"].cast("double") - before) / before)
+    following = installments.next_month_commitment(installments.future_installments(scope), limit).select(
+        F.when(F.col("has_data"), F.col("next_month")).otherwise("").alias("next_month"), F.col("next_month_cost").alias("next_cost"),
+        F.col("pct_of_limit").alias("limit_pct"), F.when(F.col("pct_of_limit") > 100, "bad").otherwise("neutral").alias("limit_tone"))
+    return totals.select(
+        "total_spent", "tx", (F.col("total_spent").cast("double") / F.greatest(F.size("m"), F.lit(1))).alias("avg_monthly"),
+        F.coalesce(last["year_month"], F.lit("")).alias("last_month"), money(F.coalesce(last["cost"], F.lit(0))).alias("last_value"),
+        change.alias("delta_pct"),
+        F.when(change.isNull() | (F.abs(change) < 0.5), "neutral").when(change > 0, "bad").otherwise("good").alias("delta_tone"),
+    ).crossJoin(following)  # one row each

@@ -54,6 +54,11 @@ class Files:
             return []
         return [s.getPath().getName() for s in self._fs(p).listStatus(self._path(p))]
 
+    def shared_uri(self, p: str) -> str:
+        """``p`` with the scheme that Spark would read it by, so that workers find the same place."""
+        uri = self._fs(p).makeQualified(self._path(p)).toString()
+        return "file://" + uri.removeprefix("file:") if uri.startswith("file:/") and not uri.startswith("file://") else uri
+
     def state(self, p: str) -> list[tuple[str, int, int]]:
         """(path, length, modification time) of the file ``p`` or of every file below it."""
         found, files = [], self._fs(p).listFiles(self._path(p), True)

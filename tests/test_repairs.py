@@ -26,7 +26,7 @@ NUMBERS = {"a": T.StructType([T.StructField("x", T.LongType())]), "b": T.StructT
     ('[{"id":"SHOP","category":"food"}] and that is all', False), ('\n```json\n[{"id":"SHOP","category":"food"}]\n```\n', True)])
 def test_only_a_whole_array_of_objects_is_a_reply(spark, reply, read):
     df = spark.createDataFrame([(1, ["SHOP"], reply)], "reply_id long, merchants array<string>, reply string")
-    row = parse_classifier_replies(df, ["food"]).collect()
+    row = parse_classifier_replies(df, spark.createDataFrame([(k,) for k in ["food"]], "category string")).collect()
     assert [(r.id, r.category) for r in row] == [("SHOP", "food" if read else "not_found")]
     assert (row[0].motivation == UNREADABLE_NOTE) != read
 
