@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.own_columns import set_aside
 from ledgerlens.llm.text import IS_SPACE, LOWER, text_slices
 
 UNKNOWN = "und"
@@ -152,12 +153,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
 
 def _labelled_texts(docs: DataFrame, max_texts: int) -> pd.DataFrame:
-    """At most ``max_texts`` whole texts of each ``lang``, those with the smallest id hashes."""
-    order = Window.partitionBy("lang").orderBy("_draw", "doc_id")
-    drawn = (docs.where("lang is not null and text is not null").select("doc_id", "lang", F.xxhash64("doc_id").alias("_draw"))
-             .withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= max_texts))
-    return (drawn.select("doc_id").join(docs.select("doc_id", "text", "lang"), "doc_id")
-            .where("lang is not null and text is not null").orderBy("doc_id").toPandas())
+    """At most ``max_texts`` different texts of each ``lang``, those with the smallest id hashes.
+
+    The first pass finds the last draw of each language, the second one picks the texts up to it, so
+    only the sample is moved.  A repeated row counts once.
+    """
+    drawn = (docs.where("lang is not null and text is not null")
+             .select("doc_id", "text", "lang", F.struct(F.xxhash64("doc_id").alias("by_id"), F.xxhash64("text").alias("by_text")).alias("draw")))
+    place = F.dense_rank().over(Window.partitionBy("lang").orderBy("draw"))
+    last = drawn.select("lang", "draw").withColumn("place", place).where(F.col("place") <= max_texts).groupBy("lang").agg(F.max("draw").alias("last"))
+    return (drawn.join(F.broadcast(last), "lang").where("draw <= last")  # one row for each language
+            .dropDuplicates(["lang", "draw"]).orderBy("doc_id", "draw", "lang").select("doc_id", "text", "lang").toPandas())
 
 
 def train_languages(docs: DataFrame, max_texts: int = 400) -> LanguageModel:
@@ -214,6 +220,7 @@ def in_known_languages(docs: DataFrame, max_texts: int = 400) -> DataFrame:
         model = fit_languages(rows.text.to_list(), rows.lang.to_list())
         known = model, fit_limits(rows.text.to_list(), rows.lang.to_list(), model)
     shared = docs.sparkSession.sparkContext.broadcast(known)  # bounded by the training sample
+    docs, restored = set_aside(docs, {"text"})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -225,4 +232,4 @@ def in_known_languages(docs: DataFrame, max_texts: int = 400) -> DataFrame:
                     stays &= (costs <= limits * np.maximum(letters, 1)[:, None] + ODD_NATS).any(axis=1)
                 yield batch.slice(rows.start, rows.stop - rows.start).filter(pa.array(stays))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(run, docs.schema).select(*restored)

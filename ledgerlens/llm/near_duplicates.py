@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components, saved
+from ledgerlens.llm.own_columns import set_aside
 from ledgerlens.llm.shingles import shingle_sets
 from ledgerlens.llm.text import mix
 
@@ -250,5 +251,6 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row of each group of near duplicates, all columns kept."""
+    docs, restored = set_aside(docs, {"doc_id", "text"})
     judged, once = _judged(docs)
-    return once.join(judged.where("kept").select(*_KEY), _KEY, "left_semi").select(*docs.columns)
+    return once.join(judged.where("kept").select(*_KEY), _KEY, "left_semi").select(*restored)

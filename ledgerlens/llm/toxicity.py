@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.own_columns import set_aside
 from ledgerlens.llm.text import IS_SPACE, LOWER, text_slices, word_starts
 
 DECAY = 0.7
@@ -248,9 +249,9 @@ def _calibrate(best: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return 3.0 / spread, centre
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", keep_text: bool = False) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add ``score`` (0 to 1) and ``predicted`` (1 from one half on) for every row's whole text."""
-    others = [c for c in docs.columns if c not in ("score", "predicted") and (keep_text or c != text)]
+    others = [c for c in docs.columns if c not in ("score", "predicted", text)]
     shared = docs.sparkSession.sparkContext.broadcast(model)  # fixed size: one float per subsequence
     schema = docs.select(*others, F.lit(0.0).alias("score"), F.lit(0).alias("predicted")).schema
 
@@ -265,13 +266,28 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", ke
     return docs.select(*dict.fromkeys([*others, text])).mapInArrow(run, schema)
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Rows whose whole text the model finds clean, all columns as they are."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    docs, restored = set_aside(docs, {"text"})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, offsets in text_slices(batch.column("text")):
+                yield batch.slice(rows.start, rows.stop - rows.start).filter(pa.array(shared.value.score(data, offsets) < 0.5))
+
+    return docs.mapInArrow(run, docs.schema).select(*restored)
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = 2000) -> ToxicityModel:
     """Fit on at most ``max_texts`` labelled texts of each label, those with the smallest id hashes.
 
-    ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic``; null labels take no part.
+    ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic``; null labels take no part.  A
+    document is toxic if any of its labels says so.  Of several texts with one id, one is taken.
     """
-    marked = (labels.where("toxic in (0, 1)").select("doc_id", "toxic").dropDuplicates(["doc_id"])
+    marked = (labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .withColumn("_draw", F.xxhash64("doc_id")))
     drawn = [marked.where(F.col("toxic") == t).orderBy("_draw", "doc_id").limit(max_texts) for t in (0, 1)]
-    rows = drawn[0].unionAll(drawn[1]).join(docs.select("doc_id", "text"), "doc_id").orderBy("_draw").toPandas()
+    rows = (drawn[0].unionAll(drawn[1]).join(docs.select("doc_id", "text"), "doc_id").groupBy("doc_id", "toxic", "_draw")
+            .agg(F.min_by("text", F.xxhash64("text")).alias("text")).orderBy("_draw", "doc_id").toPandas())
     return fit_toxicity(rows.text.to_list(), rows.toxic.to_numpy())

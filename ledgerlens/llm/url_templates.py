@@ -3,10 +3,12 @@
 A path becomes a template of as many levels.  A segment keeps its name if a rule spells it out, or if at
 its level of the host it leads a number of pages with different paths, however large the host
 is; all others are one wildcard, so ``/en/4711`` and ``/en/4712`` become ``/en/*``.  Pages that a
-rule decides are the labels.  Sibling branches whose shares of blocked labels don't differ
-statistically are merged.  A branch is rejected when its share of blocked labels is high.  That share is
-smoothed by the share of blocking rules among those met on its host, and that by the whole
-table's.  There a rule counts once, not by its pages: how many pages ``/de/`` has says nothing about ``/es/``.
+rule decides are the labels.  Sibling branches with labels are merged if their shares of
+blocked ones don't differ statistically.  A branch is rejected when its share of blocked labels is high.  That
+share is smoothed by the share of blocking rules among those met below its parent, and that by the
+host's; a branch without labels has nothing else to go by.  There a rule counts once, not by its pages: how
+many pages ``/de/`` has says nothing about ``/es/``.  So it takes several blocking rules and no allowing one to
+reject what no label has touched.
 
 Everything is done with column expressions, joins and grouped sums.  A host with very many pages
 is summed map-side before it meets in one task.
@@ -88,21 +90,23 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     blocked, labelled = F.sum((F.col("ruled") == "block").cast("int")), F.count("ruled")
     branches = placed.groupBy("host", "parent", "branch").agg(F.coalesce(blocked, F.lit(0)).alias("bad"), labelled.alias("marked"))
     siblings = branches.groupBy("host", "parent").agg(F.sum("bad").alias("sib_bad"), F.sum("marked").alias("sib_marked"))
-    met = placed.where("ruled is not null").select("host", "rule", (F.col("ruled") == "block").cast("int").alias("blocks")).distinct()
+    near = placed.where("ruled is not null").select("host", "parent", "rule", (F.col("ruled") == "block").cast("int").alias("blocks")).distinct()
+    parents = near.groupBy("host", "parent").agg(F.sum("blocks").alias("parent_bad"), F.count(F.lit(1)).alias("parent_marked"))
+    met = near.drop("parent").distinct()
     hosts = met.groupBy("host").agg(F.sum("blocks").alias("host_bad"), F.count(F.lit(1)).alias("host_marked"))
-    whole = met.select("rule", "blocks").distinct().agg(((F.coalesce(F.sum("blocks"), F.lit(0)) + 1) / (F.count(F.lit(1)) + 2)).alias("rate"))
 
     share = F.try_divide("sib_bad", "sib_marked")
     error = F.sqrt(F.try_divide(share * (1 - share), F.col("marked")))
-    similar = (F.col("marked") == 0) | (F.abs(F.try_divide("bad", "marked") - share) <= DIFFERENT * error)
+    similar = (F.col("marked") > 0) & (F.abs(F.try_divide("bad", "marked") - share) <= DIFFERENT * error)
     merged = (branches.join(siblings, ["host", "parent"])
               .withColumn("template", F.when(similar, F.concat("parent", F.lit("/(similar)"))).otherwise(F.col("branch"))))
-    pooled = merged.groupBy("host", "template").agg(F.sum("bad").alias("bad"), F.sum("marked").alias("marked"))
-    host_rate = (F.coalesce("host_bad", F.lit(0)) + SMOOTHING * F.col("rate")) / (F.coalesce("host_marked", F.lit(0)) + SMOOTHING)
-    purity = (F.col("bad") + SMOOTHING * host_rate) / (F.col("marked") + SMOOTHING)
-    judged = (pooled.join(hosts, "host", "left").join(F.broadcast(whole))  # one row
-              .select("host", "template", purity.alias("blocked_share")))
-    learned = merged.select("host", "branch", "parent", "template").join(judged, ["host", "template"])
+    pooled = merged.groupBy("host", "parent", "template").agg(F.sum("bad").alias("bad"), F.sum("marked").alias("marked"))
+    host_rate = (F.coalesce("host_bad", F.lit(0)) + SMOOTHING / 2) / (F.coalesce("host_marked", F.lit(0)) + SMOOTHING)
+    parent_rate = (F.coalesce("parent_bad", F.lit(0)) + SMOOTHING * host_rate) / (F.coalesce("parent_marked", F.lit(0)) + SMOOTHING)
+    purity = (F.col("bad") + SMOOTHING * parent_rate) / (F.col("marked") + SMOOTHING)
+    judged = (pooled.join(parents, ["host", "parent"], "left").join(hosts, "host", "left")
+              .select("host", "parent", "template", purity.alias("blocked_share")))
+    learned = merged.select("host", "branch", "parent", "template").join(judged, ["host", "parent", "template"])
     says = F.when(F.col("blocked_share") >= REJECTED, "block").otherwise("allow")
     return (placed.join(learned, ["host", "parent", "branch"])
             .select("page_id", "host", "path", "rule", F.coalesce("ruled", says).alias("verdict"),

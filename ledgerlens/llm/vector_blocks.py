@@ -33,8 +33,10 @@ def nearest_by_blocks(queries: DataFrame, rows: DataFrame, k: int, score_type: s
     ``search(query ids, queries, row ids, rows, k)`` gets one block of each; it returns query
     numbers, row ids and scores of the best of its block.  A task holds two blocks, whatever the size
     of the table; only ``k`` rows of a query and block are shuffled on.  Vectors of different
-    lengths are never compared.
+    lengths are never compared.  Each row of ``rows`` takes a rank of its own, repeated ids too; a query
+    id that repeats is asked once, with its least vector.
     """
+    queries = queries.groupBy("id").agg(F.min("vector").alias("vector"))
     many = queries.count()
     all_rows = rows.count()
     query_blocks, row_blocks = max(1, -(-many // QUERY_BLOCK)), max(1, -(-all_rows // ROW_BLOCK))

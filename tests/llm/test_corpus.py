@@ -121,6 +121,60 @@ def test_rare_paths_are_judged_apart_from_blocked_ones(spark):
     assert {u for u, v in found.items() if v == "block"} == {u for u in urls if "/de/" in u or "/bad/" in u}
 
 
+def test_branches_without_labels_are_not_blocked_with_their_neighbour(spark):
+    urls = [f"http://shop.com/de/?q={i}" for i in range(6)] + ["http://shop.com/", "http://shop.com/about", "http://shop.com/contact"]
+    urls += [f"http://wiki.net/talk/{i}" for i in range(10, 40)] + [f"http://wiki.net/page/{i}" for i in range(10, 40)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {urls[r.page_id]: (r.rule, r.verdict) for r in url_templates.judge_urls(pages, URL_RULES | {"wiki.net/talk/1": "block"}).collect()}
+    assert {u for u, (_, verdict) in found.items() if verdict == "block"} == {u for u in urls if "/de/" in u or "/talk/" in u}
+    assert found["http://wiki.net/talk/25"] == (None, "block")  # by its template, not by a rule
+
+
+def test_stages_keep_columns_named_like_their_own(spark):
+    names = ["score", "predicted", "row", "_id", "_text", "_copies", "a.b"]
+    rows = [(i, " ".join(words(i, 40)), "aa", f"s{i % 2}", *(f"{n}{i}" for n in names)) for i in range(30)]
+    df = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", *names])
+    model = toxicity.fit_toxicity([rows[0][1], rows[1][1] + " zyxwvut"] * 20, np.array([0, 1] * 20))
+    stages = dict(corpus_pipeline.STAGES)
+    results = [toxicity.without_toxic(df, model), *(stages[name](spark, df, "") for name in ("language", "near duplicates", "mixing"))]
+    for result in results:
+        assert result.columns == df.columns
+        assert {tuple(r) for r in result.collect()} <= set(rows) and result.count() > 0
+
+
+def test_one_id_on_many_rows_stays_a_bounded_sample(spark):
+    rows = [(1, " ".join(words(i % 40, 20)), "aa") for i in range(300)] + [(i, " ".join(words(i, 20)), "bb") for i in range(2, 8)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    sample = language_id._labelled_texts(df, 25)
+    assert sample.lang.value_counts().to_dict() == {"aa": 25, "bb": 6} and not sample.duplicated(["lang", "text"]).any()
+    labels = spark.createDataFrame([(1, 0), (1, 1), (2, 0), (3, None)], "doc_id long, toxic int")
+    assert toxicity.train_toxicity(df, labels).weights.shape  # one text of id 1, toxic by one of its labels
+
+
+def test_neighbour_search_stops_early_on_clustered_vectors():
+    draw = np.random.default_rng(5)
+    centres = draw.normal(size=(60, 32))
+    rows = np.repeat(centres, 50, axis=0) + 0.1 * draw.normal(size=(3000, 32))
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    points = unit @ draw.normal(size=(32, projected_neighbours.DIRECTIONS))
+    leaves = projected_neighbours.kd_leaves(points)
+    low, high = (np.array([f(points[leaf], axis=0) for leaf in leaves]) for f in (np.min, np.max))
+    runs = list(projected_neighbours.by_projected_distance(points[7], points, leaves, low, high))
+    order = np.concatenate([part for part, _ in runs])
+    away = ((points[order] - points[7]) ** 2).sum(axis=1)
+    assert sorted(order) == list(range(3000)) and (np.diff(away) >= 0).all()
+    compared, reach = 0, 2 - 2 * np.sort(unit @ unit[7])[-6]
+    for part, following in runs:
+        compared += len(part)
+        if projected_neighbours.chi_square(following / reach) >= projected_neighbours.CONFIDENCE:
+            break
+    assert compared < 300
+    asked = np.arange(0, 3000, 50)
+    number, ids, _ = projected_neighbours.search_block(asked, rows[asked], np.arange(3000), rows, 5)
+    hits = sum(len(set(np.argsort(-(unit @ unit[q]))[1:6]) & set(ids[number == n])) for n, q in enumerate(asked))
+    assert hits >= 0.9 * 5 * len(asked)
+
+
 def test_vector_searches_match_brute_force(spark):
     draw = np.random.default_rng(3)
     vectors = {i: draw.normal(size=8).round(2).tolist() for i in range(300)}
