@@ -14,15 +14,14 @@ from ledgerlens.llm.jobs import tokenizer_path
 from ledgerlens.llm.language_id import in_known_languages
 from ledgerlens.llm.mixing import mixed_documents
 from ledgerlens.llm.near_duplicates import without_near_duplicates
-from ledgerlens.llm.toxicity import score_toxicity, train_toxicity
+from ledgerlens.llm.toxicity import train_toxicity, without_toxic
 from ledgerlens.session import new_work_dir
 from ledgerlens.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model, fitted on all labelled ones, finds clean."""
-    model = train_toxicity(docs, read_table(spark, data_dir, "labels"))
-    return score_toxicity(docs, model, keep_text=True).where("predicted = 0").select(*docs.columns)
+    return without_toxic(docs, train_toxicity(docs, read_table(spark, data_dir, "labels")))
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
