@@ -9,8 +9,9 @@ import itertools
 from pyspark.sql import functions as F
 
 from ledgerlens import jobs, tables as t
-from ledgerlens.operators.aliases import suggest_merchant_aliases
+from ledgerlens.operators.aliases import may_be_alike, suggest_merchant_aliases
 from ledgerlens.operators.audits import audit_installment_plans, unreadable_cells
+from ledgerlens.operators.categorize import trigrams
 from ledgerlens.operators.shaping import shape_ledger
 from ledgerlens.plans.reports import invoice_date_totals, write_full_export
 from ledgerlens.plans.views import selection_overview
@@ -94,3 +95,13 @@ def test_alias_proposals_match_all_pairs(spark):
         if len(members) > 1:
             expected[n] = (min(members, key=lambda m: (-clean.count(m), m)), clean.count(n))
     assert found == expected and found["MERCADO CENTRAL SP12"] == ("MERCADO CENTRAL SP", 1)
+
+
+def test_a_common_word_brings_no_masses_of_pairs(spark):
+    syllables = ["BA", "CO", "DU", "FE", "GI", "LO", "MU", "NE"]
+    names = ["FISIOTERAPIA " + "".join(s) for s in itertools.product(syllables, repeat=3)] + ["FISIOTERAPIA BACODU1"]
+    sets = spark.createDataFrame([(n,) for n in names], "id string").withColumn("grams", trigrams(F.col("id")))
+    pairs = {(r.a, r.b) for r in may_be_alike(sets).collect()}
+    grams = {n: {n[i:i + 3] for i in range(len(n) - 2)} for n in names}
+    alike = {(a, b) for a, b in itertools.combinations(sorted(names), 2) if 5 * len(grams[a] & grams[b]) >= 4 * len(grams[a] | grams[b])}
+    assert alike and alike <= pairs and len(pairs) < len(names) ** 2 / 200
