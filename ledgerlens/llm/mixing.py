@@ -73,7 +73,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Data
 
 
 def mixture_slots(targets: DataFrame) -> DataFrame:
-    """One row for each slot: ``shard``, ``number`` of the source, ``block``, and the ``words`` taken from the block's start."""
+    """One row for each slot: ``shard``, ``number`` of the source, ``slot``, ``block``, and the ``words`` taken from the block's start."""
     size, words = F.col("source_size"), F.round("target").cast("long")
     plan = (targets.where("source_size > 0").withColumn("blocks", F.ceil(size / BLOCK)).withColumn("passes", F.floor(words / size))
             .withColumn("rest", words - F.col("passes") * size)
@@ -93,19 +93,30 @@ def mixture_slots(targets: DataFrame) -> DataFrame:
     before = F.col("at") * BLOCK - F.when(F.col("at") > F.col("short_at"), BLOCK - F.col("short")).otherwise(0)
     taken = F.when(F.col("turn") < F.col("passes"), length).otherwise(F.least(length, F.greatest(F.lit(0), F.col("rest") - before)))
     shard = F.pmod(F.xxhash64("number", "slot", F.lit(_SEED)), F.lit(shards)).cast("int")
-    return slots.select(shard.alias("shard"), "number", "block", taken.cast("long").alias("words")).where("words > 0")
+    return slots.select(shard.alias("shard"), "number", "slot", "block", taken.cast("long").alias("words")).where("words > 0")
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
-    """``doc_id``, ``size``, ``source_size``, ``target`` and ``taken`` of every document.
+    """``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` and ``shards`` of every document.
 
-    ``taken`` counts the words that the mixture holds of the document, repeats included.
+    ``taken`` counts the words that the mixture holds of the document, repeats included; ``shards`` lists the
+    output shards that hold them, in ascending order.
     """
     return _taken(docs.withColumn("row", F.monotonically_increasing_id()), weights).drop("row")
 
 
-def _taken(docs: DataFrame, weights: tuple[int, ...]) -> DataFrame:
-    """The result of ``mix_sources`` with the ``row`` number that ``docs`` has."""
+def packed_mixture(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
+    """The mixture itself: which words of which document every slot of every output shard holds.
+
+    Columns: ``shard``, ``number`` of the source, ``slot``, ``doc_id``, and ``first`` and ``last``, the numbers of the words
+    in the document, from 0.  A slot holds one block of its source's stream, so several documents can share it.
+    """
+    streamed, targets = _streams(docs.withColumn("row", F.monotonically_increasing_id()), weights)
+    return _packed(streamed, targets).drop("row")
+
+
+def _streams(docs: DataFrame, weights: tuple[int, ...]) -> tuple[DataFrame, DataFrame]:
+    """Every document with its ``start`` in the stream of its source, and the targets of the sources."""
     sized = saved(docs.select("row", "doc_id", "source", word_count(F.col("text")).alias("size")))
     targets = saved(source_targets(sized, weights))
     numbered = (sized.join(targets, sized.source.eqNullSafe(targets.source)).drop("source")
@@ -115,18 +126,28 @@ def _taken(docs: DataFrame, weights: tuple[int, ...]) -> DataFrame:
     earlier = bins.select("number", "bin", (F.sum("words").over(Window.partitionBy("number").orderBy("bin")) - F.col("words")).alias("earlier"))
     own = Window.partitionBy("number", "bin").orderBy("doc_id", "row")
     start = F.col("earlier") + F.sum("size").over(own) - F.col("size")
-    streamed = saved(numbered.join(earlier, ["number", "bin"]).withColumn("start", start).drop("bin", "earlier"))
+    return saved(numbered.join(earlier, ["number", "bin"]).withColumn("start", start).drop("bin", "earlier")), targets
 
+
+def _packed(streamed: DataFrame, targets: DataFrame) -> DataFrame:
+    """The result of ``packed_mixture`` with the ``row`` number of each document."""
     first, last = F.floor(F.col("start") / BLOCK), F.floor((F.col("start") + F.col("size") - 1) / BLOCK)
-    pieces = streamed.where("size > 0").select("row", "number", "start", "size", F.explode(F.sequence(first, last)).alias("block"))
+    pieces = streamed.where("size > 0").select("row", "doc_id", "number", "start", "size", F.explode(F.sequence(first, last)).alias("block"))
     head = F.greatest(F.col("start"), F.col("block") * BLOCK)
     tail = F.least(F.col("start") + F.col("size"), F.col("block") * BLOCK + F.col("words"))
     # the slots grow with the corpus, though they come from a small table: never broadcast them
-    taken = (pieces.join(mixture_slots(targets).hint("merge"), ["number", "block"]).groupBy("row")
-             .agg(F.sum(F.greatest(F.lit(0), tail - head)).cast("long").alias("taken")))
+    return (pieces.join(mixture_slots(targets).hint("merge"), ["number", "block"]).where(tail > head)
+            .select("row", "shard", "number", "slot", "doc_id", (head - F.col("start")).alias("first"), (tail - F.col("start") - 1).alias("last")))
+
+
+def _taken(docs: DataFrame, weights: tuple[int, ...]) -> DataFrame:
+    """The result of ``mix_sources`` with the ``row`` number that ``docs`` has, summed up from the packed mixture."""
+    streamed, targets = _streams(docs, weights)
+    taken = _packed(streamed, targets).groupBy("row").agg(
+        F.sum(F.col("last") - F.col("first") + 1).cast("long").alias("taken"), F.array_sort(F.collect_set("shard")).alias("shards"))
     return streamed.join(taken, "row", "left").select(
         "row", "doc_id", "size", F.col("source_size").cast("long").alias("source_size"), F.coalesce("target", F.lit(0.0)).alias("target"),
-        F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+        F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), F.coalesce("shards", F.array().cast("array<int>")).alias("shards"))
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:

@@ -93,6 +93,23 @@ def test_mixture_meets_targets(docs):
     assert sum({r.source: r.target for r in rows}.values()) == pytest.approx(sum(r.size for r in rows))
 
 
+def test_packed_shards_hold_the_taken_words(docs, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_BLOCKS", 50)
+    packed = mixing.packed_mixture(docs).collect()
+    slots = {}
+    for r in packed:
+        slots.setdefault((r.number, r.slot), []).append(r)
+    assert all(len({r.shard for r in held}) == 1 and sum(r["last"] - r["first"] + 1 for r in held) <= mixing.BLOCK for held in slots.values())
+    assert {r.shard for r in packed} == set(range(5))
+    for doc in mixing.mix_sources(docs).collect():
+        own = [r for r in packed if r.doc_id == doc.doc_id]
+        times = np.zeros(doc.size, int)
+        for r in own:
+            times[r["first"]:r["last"] + 1] += 1
+        assert times.sum() == doc.taken and doc.shards == sorted({r.shard for r in own})
+        assert doc.size == 0 or times.max() <= mixing.MOST_PASSES
+
+
 def test_permutation_reaches_every_number_and_turns_back(spark):
     df = spark.range(1000).select("id", mixing.permuted(F.col("id"), F.lit(1000), F.lit(7)).alias("p"))
     back = df.select("id", "p", mixing.permuted(F.col("p"), F.lit(1000), F.lit(7), backwards=True).alias("b")).collect()
