@@ -21,20 +21,22 @@ SHAPED_COLUMNS = [
 ]
 
 
-def keep_first_copies(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+def keep_first_copies(df: DataFrame, key: list[str], order: list[str], place: list[str] | None = None) -> DataFrame:
     """Keep, per value of ``key`` (nulls equal), the row with the least ``order``.
 
-    ``row_number() = 1`` lets Spark apply a partial per-partition group limit
-    before the shuffle, so even a key held by a third of all rows reaches the
-    shuffle as one row per map task; unused columns are pruned through it.
+    Rows are moved once and sorted afterwards, in parts of a bounded size: sorting whole input files first, to
+    drop repeats before the move, spills more than it saves where most rows are no repeats.  Columns that
+    are used nowhere else aren't moved.  ``place`` names columns that follow from the key: rows equal in them
+    come to lie in one part.
     """
-    w = Window.partitionBy(*key).orderBy(*order)
-    return df.withColumn("_copy", F.row_number().over(w)).filter(F.col("_copy") == 1).drop("_copy")
+    w = Window.partitionBy("_hash", *(place or []), *key).orderBy(*order)  # numbers first: they sort faster than texts
+    moved = df.repartition(*(place or key)).withColumn("_hash", F.xxhash64(*key))
+    return moved.withColumn("_copy", F.row_number().over(w)).filter(F.col("_copy") == 1).drop("_copy", "_hash")
 
 
-def dedup_charges(ledger: DataFrame) -> DataFrame:
+def dedup_charges(ledger: DataFrame, place: list[str] | None = None) -> DataFrame:
     """Silver lines without repeats: per charge key the least (ingested_at, line_id) stays."""
-    return keep_first_copies(ledger, CHARGE_KEY, ["ingested_at", "line_id"])
+    return keep_first_copies(ledger, CHARGE_KEY, ["ingested_at", "line_id"], place)
 
 
 def with_canonical(df: DataFrame, aliases: DataFrame, id_col: str = "id",
@@ -80,9 +82,12 @@ def with_category_label(df: DataFrame, labels: DataFrame) -> DataFrame:
             .drop("_key", "_label"))
 
 
-def shape_ledger(ledger: DataFrame, labels: DataFrame, aliases: DataFrame) -> DataFrame:
+def shape_ledger(ledger: DataFrame, labels: DataFrame, aliases: DataFrame, month_parts: int | None = None) -> DataFrame:
     """The shaped ledger (one row per kept silver line) with the columns of ``SHAPED_COLUMNS``.
 
+    With ``month_parts`` the rows of an invoice month lie together, in that many parts, as a table stored by
+    month needs them.
+
     The canonical merchant and its upper-case form are computed once per
     line in a projection below the repeat removal; payment flags then read
     that column, so the alias rules are never evaluated twice for a line.
@@ -94,7 +99,12 @@ def shape_ledger(ledger: DataFrame, labels: DataFrame, aliases: DataFrame) -> Da
     else:
         df = with_canonical(ledger, aliases, "id", "_canon").withColumn(
             "_canon", F.coalesce(F.col("_canon"), F.col("id")))
-    df = with_category_label(dedup_charges(df).withColumn("_cu", F.upper("_canon")), labels)
+    df = df.withColumn("year_month", F.date_format("date", "yyyy-MM"))
+    if month_parts is None:
+        df = dedup_charges(df)
+    else:
+        df = dedup_charges(df.withColumn("_part", F.pmod(F.xxhash64(*CHARGE_KEY), F.lit(month_parts))), ["year_month", "_part"])
+    df = with_category_label(df.withColumn("_cu", F.upper("_canon")), labels)
     payment = lookups.is_payment(F.col("_canon"), F.col("_cu"))
     shaped = df.select(
         "line_id", "date", "date_buy", F.col("_canon").alias("id"),
@@ -102,7 +112,7 @@ def shape_ledger(ledger: DataFrame, labels: DataFrame, aliases: DataFrame) -> Da
         "cost", "installment", "total_installments", "source_file",
         "category", "category_label",
         "motivation", "categorized_by",
-        payment.alias("is_payment"),
+        payment.alias("is_payment"), "year_month",
     )
     return shaped.select(
         "line_id", "date", "date_buy", "id", "holder", "cost", "installment", "total_installments",
@@ -110,7 +120,7 @@ def shape_ledger(ledger: DataFrame, labels: DataFrame, aliases: DataFrame) -> Da
         "motivation", "categorized_by",
         F.year("date").alias("year"),
         F.month("date").alias("month"),
-        F.date_format("date", "yyyy-MM").alias("year_month"),
+        "year_month",
         F.date_format("date_buy", "yyyy-MM").alias("buy_year_month"),
         ((F.col("total_installments") > 1) | (F.col("installment") > 0)).alias("is_installment"),
         "is_payment",

@@ -18,16 +18,18 @@ from ledgerlens.session import checkpoint_root
 from ledgerlens.sources.layers import Files, LayerStore
 
 SNAPSHOT = "shaped_ledger"
+PART_LINES = 1_000_000  # a month with more lines is written by several tasks
 
 
 def store_snapshot(store: LayerStore, ledger: DataFrame, labels: DataFrame, aliases: DataFrame) -> None:
     """Shape the ledger and replace the stored snapshot in one step; readers see the old or the new one.
 
-    Every month is written in files of a bounded size: a large month is spread over several tasks and
-    small months share one.
+    Lines are moved once, by month: where repeats are dropped, the month's files are written as well.  A large
+    month is spread over several tasks.
     """
     store.schemas[SNAPSHOT] = SHAPED_SCHEMA
-    shaped = shape_ledger(ledger, labels, aliases).hint("rebalance", "year_month")
+    largest = ledger.groupBy(F.date_format("date", "yyyy-MM")).count().agg(F.max("count")).first()[0] or 0
+    shaped = shape_ledger(ledger, labels, aliases, month_parts=1 + largest // PART_LINES)
     store.commit(replaces={SNAPSHOT: shaped}, partition_by={SNAPSHOT: ["year_month"]})  # an empty ledger gives an empty snapshot
 
 

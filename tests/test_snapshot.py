@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from ledgerlens import jobs, tables as t
-from ledgerlens.operators.shaping import SHAPED_COLUMNS
+from ledgerlens.operators.shaping import SHAPED_COLUMNS, shape_ledger
 from ledgerlens.plans.snapshot import read_snapshot, store_snapshot
 from ledgerlens.schemas import SHAPED_SCHEMA
 from ledgerlens.session import new_work_dir
@@ -41,3 +41,9 @@ def test_reports_read_the_stored_rows_and_only_their_months(spark, odd_dir):
     assert read_snapshot(store, [month]).isEmpty() and not read_snapshot(store).isEmpty()
     store_snapshot(store, tables[0].limit(0), *tables[1:])
     assert read_snapshot(store).isEmpty()
+
+
+def test_lines_are_moved_once_and_not_sorted_before(spark, sf_small):
+    tables = [t.read_table(spark, sf_small, name) for name in jobs.SHAPED_FROM]
+    above, *below = plan(shape_ledger(*tables, month_parts=2)).split("Exchange hashpartitioning")
+    assert "Window" in above and len(below) == 1 and "Sort" not in below[0]
