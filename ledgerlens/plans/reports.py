@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,16 +50,19 @@ def export_rows(shaped: DataFrame, spec: FilterSpec | None = None) -> DataFrame:
 def write_export_csv(rows: DataFrame, path: str) -> str:
     """Write the export as one ';'-separated CSV file with a header and a UTF-8 BOM.
 
-    The rows are range-sorted in the export order across tasks; ``coalesce(1)``
-    then concatenates the sorted ranges in one writer task, which is what a
-    single downloadable file needs.  The BOM is prepended to the first header
-    name so the file starts with it.
+    Tasks sort ranges of the export order side by side and keep them on disk; one writer task, which a
+    single downloadable file needs, then only reads one range after the other and holds none in memory.
+    The BOM is prepended to the first header name so the file starts with it.
     """
     data = rows.orderBy(F.desc("purchase_date"), "merchant", "line_id").drop("line_id")
     first = data.columns[0]
-    data = data.withColumnRenamed(first, BOM + first)
-    data.coalesce(1).write.mode("errorifexists").option("sep", ";").option("header", True) \
-        .option("encoding", "UTF-8").csv(path)
+    data = data.withColumnRenamed(first, BOM + first).persist(StorageLevel.DISK_ONLY)
+    try:
+        data.count()  # sorts all ranges before the writer starts
+        data.coalesce(1).write.mode("errorifexists").option("sep", ";").option("header", True) \
+            .option("encoding", "UTF-8").csv(path)
+    finally:
+        data.unpersist()
     return path
 
 
