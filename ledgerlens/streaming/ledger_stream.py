@@ -20,6 +20,7 @@ from ledgerlens.schemas import CHARGE_KEY, SILVER_SCHEMA
 from ledgerlens.sources.layers import LayerStore
 
 LATE_AFTER_DAYS = 60
+MONTH_FILES = 4  # files that a micro-batch adds to an invoice month, at most
 KEPT, MONTHS = "kept_lines", "monthly_sums"
 STREAM_SCHEMAS = {
     KEPT: T.StructType([*SILVER_SCHEMA.fields, T.StructField("invoice_month", T.StringType())]),
@@ -30,8 +31,9 @@ STREAM_SCHEMAS = {
 
 def first_arrivals(batch: DataFrame, kept: DataFrame) -> DataFrame:
     """The first line (ingested_at, line_id) of every charge of ``batch`` that ``kept`` doesn't hold, with its invoice month."""
-    firsts = dedup_charges(batch).withColumn("invoice_month", F.date_format("date", "yyyy-MM"))
-    months = [r[0] for r in firsts.select("invoice_month").distinct().collect()]  # calendar months: always few
+    dated = batch.withColumn("invoice_month", F.date_format("date", "yyyy-MM"))
+    months = [r[0] for r in dated.select("invoice_month").distinct().collect()]  # calendar months: always few
+    firsts = dedup_charges(dated)
     seen = kept.where(F.col("invoice_month").isin(months) | F.col("invoice_month").isNull()).select(*[F.col(c).alias(f"seen_{c}") for c in CHARGE_KEY])
     same = [F.col(c).eqNullSafe(F.col(f"seen_{c}")) for c in CHARGE_KEY]
     return firsts.join(seen, same, "left_anti")
@@ -70,7 +72,8 @@ def run_ledger_stream(spark: SparkSession, source_dir: str, store: LayerStore, c
         done = store.note("ledger_batch")
         if done is not None and batch_id <= done:
             return
-        new = first_arrivals(batch, store.read(KEPT)).persist()
+        # lines of a month lie together, so that each month is stored in a few files
+        new = first_arrivals(batch, store.read(KEPT)).repartition("invoice_month", F.pmod("line_id", F.lit(MONTH_FILES))).persist()
         try:
             store.commit(appends={KEPT: new, MONTHS: monthly_sums(shaped_lines(new, aliases))},
                          partition_by={KEPT: ["invoice_month"]}, notes={"ledger_batch": batch_id})
