@@ -12,24 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.common import money_sum
-from ledgerlens.operators.shaping import shape_ledger
+from ledgerlens.operators.shaping import shape_ledger, tasks_for
 from ledgerlens.schemas import NOT_FOUND, SHAPED_SCHEMA
 from ledgerlens.session import checkpoint_root
 from ledgerlens.sources.layers import Files, LayerStore
 
 SNAPSHOT = "shaped_ledger"
-PART_LINES = 1_000_000  # a month with more lines is written by several tasks
+PART_LINES = 100_000  # a month with more lines is written by several tasks
 
 
 def store_snapshot(store: LayerStore, ledger: DataFrame, labels: DataFrame, aliases: DataFrame) -> None:
     """Shape the ledger and replace the stored snapshot in one step; readers see the old or the new one.
 
     Lines are moved once, by month: where repeats are dropped, the month's files are written as well.  A large
-    month is spread over several tasks.
+    month is spread over several tasks, each of which sorts its lines in memory.
     """
     store.schemas[SNAPSHOT] = SHAPED_SCHEMA
-    largest = ledger.groupBy(F.date_format("date", "yyyy-MM")).count().agg(F.max("count")).first()[0] or 0
-    shaped = shape_ledger(ledger, labels, aliases, month_parts=1 + largest // PART_LINES)
+    months = ledger.groupBy(F.date_format("date", "yyyy-MM")).count()
+    largest, lines = months.agg(F.coalesce(F.max("count"), F.lit(0)), F.coalesce(F.sum("count"), F.lit(0))).first()
+    shaped = shape_ledger(ledger, labels, aliases, month_parts=1 + largest // PART_LINES, tasks=tasks_for(lines))
     store.commit(replaces={SNAPSHOT: shaped}, partition_by={SNAPSHOT: ["year_month"]})  # an empty ledger gives an empty snapshot
 
 
