@@ -23,6 +23,7 @@ SHAPED_COLUMNS = [
 
 TASK_LINES = 250_000  # lines that one task sorts in memory when repeats are dropped
 MOST_TASK_LINES = 1_000_000
+NO_MONTH = "__HIVE_DEFAULT_PARTITION__"  # the folder of rows without a value, which reads back as null
 UNSORTED_PARTS = 200  # spark.shuffle.sort.bypassMergeThreshold: lines moved to more parts are buffered and sorted first
 
 
@@ -38,9 +39,9 @@ def keep_first_copies(df: DataFrame, key: list[str], order: list[str], place: li
     Rows are moved once and sorted afterwards, in parts of a bounded size: sorting whole input files first, to
     drop repeats before the move, spills more than it saves where most rows are no repeats.  Columns that
     are used nowhere else aren't moved.  ``place`` names columns that follow from the key: rows equal in them
-    come to lie in one part.  ``tasks`` is the number of parts; without it Spark chooses, and parts grow with the rows.
+    come to lie in one part, in their order.  ``tasks`` is the number of parts; without it Spark chooses, and parts grow with the rows.
     """
-    w = Window.partitionBy("_hash", *(place or []), *key).orderBy(*order)  # numbers first: they sort faster than texts
+    w = Window.partitionBy(*(place or []), "_hash", *key).orderBy(*order)  # numbers first: they sort faster than texts
     moved = df.repartition(*([tasks] if tasks else []), *(place or key)).withColumn("_hash", F.xxhash64(*key))
     return moved.withColumn("_copy", F.row_number().over(w)).filter(F.col("_copy") == 1).drop("_copy", "_hash")
 
@@ -98,7 +99,8 @@ def shape_ledger(ledger: DataFrame, labels: DataFrame, aliases: DataFrame, month
     """The shaped ledger (one row per kept silver line) with the columns of ``SHAPED_COLUMNS``.
 
     With ``month_parts`` the rows of an invoice month lie together, in that many parts, as a table stored by
-    month needs them; ``tasks`` tasks share the parts of all months.
+    month needs them; ``tasks`` tasks share the parts of all months.  Each task's rows come in order of their month,
+    which is never null then (``NO_MONTH``), so that storing them needs no second sort.
 
     The canonical merchant and its upper-case form are computed once per
     line in a projection below the repeat removal; payment flags then read
@@ -115,6 +117,7 @@ def shape_ledger(ledger: DataFrame, labels: DataFrame, aliases: DataFrame, month
     if month_parts is None:
         df = dedup_charges(df)
     else:
+        df = df.withColumn("year_month", F.coalesce("year_month", F.lit(NO_MONTH)))
         df = dedup_charges(df.withColumn("_part", F.pmod(F.xxhash64(*CHARGE_KEY), F.lit(month_parts))), ["year_month", "_part"], tasks)
     df = with_category_label(df.withColumn("_cu", F.upper("_canon")), labels)
     payment = lookups.is_payment(F.col("_canon"), F.col("_cu"))

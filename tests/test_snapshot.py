@@ -10,6 +10,7 @@ from ledgerlens.plans.snapshot import read_snapshot, store_snapshot
 from ledgerlens.schemas import SHAPED_SCHEMA
 from ledgerlens.session import new_work_dir
 from ledgerlens.sources.layers import LayerStore
+from tests.fixtures import aliases, labels, small_sample
 
 
 def plan(df):
@@ -47,3 +48,16 @@ def test_lines_are_moved_once_and_not_sorted_before(spark, sf_small):
     tables = [t.read_table(spark, sf_small, name) for name in jobs.SHAPED_FROM]
     above, *below = plan(shape_ledger(*tables, month_parts=2)).split("Exchange hashpartitioning")
     assert "Window" in above and len(below) == 1 and "Sort" not in below[0]
+
+
+def test_lines_are_sorted_once_for_repeats_and_for_storing(spark, sf_small):
+    shaped = shape_ledger(*(t.read_table(spark, sf_small, name) for name in jobs.SHAPED_FROM), month_parts=2)
+    assert plan(shaped.sortWithinPartitions("year_month")).count("Sort [") == 1
+    assert not shaped.schema["year_month"].nullable  # else Spark sorts by a changed copy of the column
+
+
+def test_lines_without_invoice_date_have_no_month(spark):
+    lines = small_sample(spark).withColumn("date", F.when(F.col("line_id") > 1, F.col("date")))
+    store = LayerStore(spark, new_work_dir(spark, "test-undated"))
+    store_snapshot(store, lines, labels(spark), aliases(spark))
+    assert {r.line_id: r.year_month for r in read_snapshot(store).collect()} == {1: None, 2: "2026-01", 3: "2026-01", 4: "2026-02"}
