@@ -271,11 +271,11 @@ def export_selection_csv(spark, data_dir, out_path: str | None = None):
 
 
 def export_full_ledger(spark, data_dir, out_path: str | None = None):
-    """Write every line but payments with all its columns as CSV; returns the totals of each invoice date."""
+    """Write every line but payments with all its columns as gzipped CSV; returns the totals of each invoice date."""
     from ledgerlens.plans import reports
     from ledgerlens.session import new_work_dir
     rows = filters.apply_filters(shaped_ledger(spark, data_dir), filters.FilterSpec(months=None))
-    reports.write_full_export(rows, out_path or f"{new_work_dir(spark, 'export')}/ledger")
+    reports.write_full_export(rows, out_path or f"{new_work_dir(spark, 'export')}/ledger", "gzip")
     return reports.invoice_date_totals(rows)
 
 

@@ -66,14 +66,15 @@ def write_export_csv(rows: DataFrame, path: str) -> str:
     return path
 
 
-def write_full_export(rows: DataFrame, path: str) -> None:
+def write_full_export(rows: DataFrame, path: str, compression: str = "none") -> None:
     """Write all columns of ``rows`` as ``;``-separated CSV with a header, newest invoice first.
 
     Ranges of the order are written in parallel as numbered parts, each with the header.  Every cell is quoted, so
-    separators, quotes, line breaks and outer spaces survive; null is an empty cell.
+    separators, quotes, line breaks and outer spaces survive; null is an empty cell.  ``compression`` (such as
+    ``gzip``) makes the parts compressed CSV files.
     """
     (rows.orderBy(F.desc("date"), "id", "line_id").write.mode("errorifexists")
-     .options(sep=";", header=True, quoteAll=True, escape='"', emptyValue="", nullValue="",
+     .options(sep=";", header=True, compression=compression, quoteAll=True, escape='"', emptyValue="", nullValue="",
               ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, encoding="UTF-8").csv(path))
 
 

@@ -64,6 +64,14 @@ def test_every_exported_cell_reads_back(spark):
     assert total.transactions == len(texts) and total.net == total.gross + total.refunds and str(total.gross) == "10.00"
 
 
+def test_the_whole_ledger_is_exported_compressed(spark, sf_small):
+    folder = new_work_dir(spark, "test-export") + "/out"
+    totals = jobs.export_full_ledger(spark, sf_small, folder).collect()
+    assert glob.glob(f"{folder}/part-*.csv.gz") and not glob.glob(f"{folder}/part-*.csv")
+    records = spark.read.csv(folder, sep=";", header=True, escape='"', multiLine=True)
+    assert records.columns == jobs.shaped_ledger(spark, sf_small).columns and records.count() == sum(r.transactions for r in totals)
+
+
 def test_overview_of_a_selection(spark):
     rows = [line(1, "2026-01-05", "2025-12-10", "A", "100.00", category="food"), line(2, "2026-02-05", "2026-01-10", "B", "150.00", 1, 3, "food"),
             line(3, "2026-02-05", "2026-01-11", "C", "-30.00", category="food"), line(4, "2026-02-05", "2026-01-12", "D", "999.00", category="transport"),
