@@ -50,8 +50,8 @@ def test_lines_are_moved_once_and_not_sorted_before(spark, sf_small):
     assert "Window" in above and len(below) == 1 and "Sort" not in below[0]
 
 
-def test_lines_are_sorted_once_for_repeats_and_for_storing(spark, sf_small):
-    shaped = shape_ledger(*(t.read_table(spark, sf_small, name) for name in jobs.SHAPED_FROM), month_parts=2)
+def test_lines_are_sorted_once_for_repeats_and_for_storing(spark):
+    shaped = shape_ledger(small_sample(spark), F.broadcast(labels(spark)), aliases(spark), month_parts=2)
     assert plan(shaped.sortWithinPartitions("year_month")).count("Sort [") == 1
     assert not shaped.schema["year_month"].nullable  # else Spark sorts by a changed copy of the column
 
