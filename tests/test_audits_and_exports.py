@@ -12,11 +12,11 @@ from ledgerlens import jobs, tables as t
 from ledgerlens.operators.aliases import may_be_alike, suggest_merchant_aliases
 from ledgerlens.operators.audits import audit_installment_plans, unreadable_cells
 from ledgerlens.operators.categorize import trigrams
-from ledgerlens.operators.shaping import shape_ledger
+from ledgerlens.operators.shaping import SHAPED_COLUMNS, shape_ledger
 from ledgerlens.plans.reports import invoice_date_totals, write_full_export
 from ledgerlens.plans.views import selection_overview
 from ledgerlens.session import new_work_dir
-from tests.fixtures import aliases, labels, ledger, line
+from tests.fixtures import aliases, labels, ledger, line, small_sample
 
 
 def test_unreadable_cells(spark):
@@ -64,12 +64,15 @@ def test_every_exported_cell_reads_back(spark):
     assert total.transactions == len(texts) and total.net == total.gross + total.refunds and str(total.gross) == "10.00"
 
 
-def test_the_whole_ledger_is_exported_compressed(spark, sf_small):
-    folder = new_work_dir(spark, "test-export") + "/out"
-    totals = jobs.export_full_ledger(spark, sf_small, folder).collect()
+def test_the_whole_ledger_is_exported_compressed(spark):
+    data = new_work_dir(spark, "test-export")
+    folder = f"{data}/out"
+    for name, table in zip(jobs.SHAPED_FROM, (small_sample(spark), labels(spark), aliases(spark))):
+        table.write.parquet(t.table_path(data, name))
+    totals = jobs.export_full_ledger(spark, data, folder).collect()
     assert glob.glob(f"{folder}/part-*.csv.gz") and not glob.glob(f"{folder}/part-*.csv")
     records = spark.read.csv(folder, sep=";", header=True, escape='"', multiLine=True)
-    assert records.columns == jobs.shaped_ledger(spark, sf_small).columns and records.count() == sum(r.transactions for r in totals)
+    assert sorted(records.columns) == sorted(SHAPED_COLUMNS) and records.count() == sum(r.transactions for r in totals) == 4
 
 
 def test_overview_of_a_selection(spark):
