@@ -62,7 +62,8 @@ def with_canonical(df: DataFrame, aliases: DataFrame, id_col: str = "id",
     """
     rules = lookups.alias_rules(aliases)
     if rules is not None:
-        return df.withColumn(out_col, lookups.canonical_of(F.col(id_col), rules))
+        upper = df.withColumn("_upper", F.upper(id_col))  # once for all rules
+        return upper.withColumn(out_col, lookups.canonical_of(F.col(id_col), rules, F.col("_upper"))).drop("_upper")
     patterns = (aliases.select("canonical", "position", F.posexplode("patterns").alias("_ppos", "_pattern"))
                 .withColumn("_pattern", F.upper("_pattern")))
     texts = df.select(F.upper(F.col(id_col)).alias("_upper")).distinct()

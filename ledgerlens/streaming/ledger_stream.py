@@ -15,12 +15,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.readwriter import DataStreamWriter
 
 from ledgerlens.functions import lookups
-from ledgerlens.operators.shaping import canonical_merchant, dedup_charges
+from ledgerlens.operators.shaping import TASK_LINES, canonical_merchant, keep_first_copies, tasks_for
 from ledgerlens.schemas import CHARGE_KEY, SILVER_SCHEMA
 from ledgerlens.sources.layers import LayerStore
 
 LATE_AFTER_DAYS = 60
-MONTH_FILES = 4  # files that a micro-batch adds to an invoice month, at most
+MONTH_FILES = 4  # files that a micro-batch adds to an invoice month, at most; more only for months of over a million new lines
 KEPT, MONTHS = "kept_lines", "monthly_sums"
 STREAM_SCHEMAS = {
     KEPT: T.StructType([*SILVER_SCHEMA.fields, T.StructField("invoice_month", T.StringType())]),
@@ -30,13 +30,21 @@ STREAM_SCHEMAS = {
 
 
 def first_arrivals(batch: DataFrame, kept: DataFrame) -> DataFrame:
-    """The first line (ingested_at, line_id) of every charge of ``batch`` that ``kept`` doesn't hold, with its invoice month."""
+    """The first line (ingested_at, line_id) of every charge of ``batch`` that ``kept`` doesn't hold, with its invoice month.
+
+    The keys of stored lines are put before the new lines of their charge, so that one move of the lines drops both
+    kinds of repeats and lays the lines of a month together, as storing them needs.
+    """
     dated = batch.withColumn("invoice_month", F.date_format("date", "yyyy-MM"))
-    months = [r[0] for r in dated.select("invoice_month").distinct().collect()]  # calendar months: always few
-    firsts = dedup_charges(dated)
-    seen = kept.where(F.col("invoice_month").isin(months) | F.col("invoice_month").isNull()).select(*[F.col(c).alias(f"seen_{c}") for c in CHARGE_KEY])
-    same = [F.col(c).eqNullSafe(F.col(f"seen_{c}")) for c in CHARGE_KEY]
-    return firsts.join(seen, same, "left_anti")
+    sizes = dated.groupBy("invoice_month").count().collect()  # calendar months: always few
+    months = [r["invoice_month"] for r in sizes]
+    seen = kept.where(F.col("invoice_month").isin(months) | F.col("invoice_month").isNull()).select(*CHARGE_KEY, "invoice_month")
+    parts = max([MONTH_FILES, *(1 + r["count"] // TASK_LINES for r in sizes)])
+    lines = (dated.withColumn("_new", F.lit(True)).unionByName(seen.withColumn("_new", F.lit(False)), allowMissingColumns=True)
+             .withColumn("_part", F.pmod(F.xxhash64(*CHARGE_KEY), F.lit(parts))))
+    firsts = keep_first_copies(lines, CHARGE_KEY, ["_new", "ingested_at", "line_id"], ["invoice_month", "_part"],
+                               tasks_for(sum(r["count"] for r in sizes) + seen.count()))
+    return firsts.where("_new").drop("_new", "_part")
 
 
 def run_available(writer: DataStreamWriter) -> None:
@@ -46,21 +54,23 @@ def run_available(writer: DataStreamWriter) -> None:
 
 
 def shaped_lines(lines: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Shaping of one micro-batch: canonical merchant, payment flag, months."""
-    df = canonical_merchant(lines, aliases)
-    return df.select(
-        "line_id", "date", "date_buy", "id", "cost", "ingested_at",
-        lookups.is_payment(F.col("id")).alias("is_payment"),
-        F.date_format("date_buy", "yyyy-MM").alias("buy_year_month"))
+    """Dated lines of one micro-batch summed by purchase month and merchant, with the payment flag of the canonical merchant.
+
+    The merchant rules cost far more than a sum, so they are applied to the merchants of each month, not to every line.
+    """
+    late = F.col("ingested_at") > F.to_timestamp(F.date_add("date_buy", LATE_AFTER_DAYS))
+    sums = (lines.where(F.col("date_buy").isNotNull()).groupBy(F.date_format("date_buy", "yyyy-MM").alias("buy_year_month"), "id")
+            .agg(F.sum("cost").alias("net"), F.count(F.lit(1)).alias("lines"), F.count_if(late).alias("late_lines")))
+    return canonical_merchant(sums, aliases).withColumn("is_payment", lookups.is_payment(F.col("id")))
 
 
 def monthly_sums(batch: DataFrame) -> DataFrame:
-    """Per purchase month of one micro-batch: net, lines and late lines (payments and undated lines out)."""
-    late = F.col("ingested_at") > F.to_timestamp(F.date_add("date_buy", LATE_AFTER_DAYS))
-    rows = batch.filter(~F.col("is_payment") & F.col("date_buy").isNotNull())
-    return rows.groupBy("buy_year_month").agg(
-        F.sum("cost").cast("decimal(28,2)").alias("net"), F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(late, 1)).alias("late_lines"))
+    """Per purchase month of one shaped micro-batch: net, lines and late lines without payments.
+
+    Payments are left out of each sum: Spark would move a filter, and the merchant rules with it, back to the single lines.
+    """
+    spent = [F.sum(F.when(~F.col("is_payment"), F.col(c))).alias(c) for c in ("net", "lines", "late_lines")]
+    return batch.groupBy("buy_year_month").agg(*spent).where("lines > 0")
 
 
 def run_ledger_stream(spark: SparkSession, source_dir: str, store: LayerStore, checkpoint: str, aliases: DataFrame) -> None:
@@ -72,8 +82,7 @@ def run_ledger_stream(spark: SparkSession, source_dir: str, store: LayerStore, c
         done = store.note("ledger_batch")
         if done is not None and batch_id <= done:
             return
-        # lines of a month lie together, so that each month is stored in a few files
-        new = first_arrivals(batch, store.read(KEPT)).repartition("invoice_month", F.pmod("line_id", F.lit(MONTH_FILES))).persist()
+        new = first_arrivals(batch, store.read(KEPT)).persist()
         try:
             store.commit(appends={KEPT: new, MONTHS: monthly_sums(shaped_lines(new, aliases))},
                          partition_by={KEPT: ["invoice_month"]}, notes={"ledger_batch": batch_id})

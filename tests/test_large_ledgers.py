@@ -77,3 +77,12 @@ def test_streamed_lines_of_a_month_are_stored_in_few_files(spark, lines):
     ledger_stream.run_ledger_stream(spark, f"{work}/in", store, f"{work}/checkpoint", aliases(spark))
     assert ledger_stream.kept_lines(store).count() == 100
     assert len(glob.glob(f"{work}/store/kept_lines/seg=*/invoice_month=2026-01/*.parquet")) <= ledger_stream.MONTH_FILES
+
+
+def test_streamed_lines_are_moved_once_and_merchant_rules_see_merchants_only(spark, lines):
+    stored = lines.where("line_id < 50").selectExpr("*", "date_format(date, 'yyyy-MM') invoice_month")
+    new = ledger_stream.first_arrivals(lines, stored)
+    assert plan(new).count("Exchange") == 1
+    assert sorted(r.line_id for r in new.collect()) == list(range(50, 100))
+    twice = lines.unionByName(lines.withColumn("line_id", lines.line_id + 1000))
+    assert ledger_stream.shaped_lines(twice, aliases(spark)).count() == 90
