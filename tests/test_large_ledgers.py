@@ -86,3 +86,18 @@ def test_streamed_lines_are_moved_once_and_merchant_rules_see_merchants_only(spa
     assert sorted(r.line_id for r in new.collect()) == list(range(50, 100))
     twice = lines.unionByName(lines.withColumn("line_id", lines.line_id + 1000))
     assert ledger_stream.shaped_lines(twice, aliases(spark)).count() == 90
+
+
+def test_only_repeated_and_edited_lines_of_a_stored_layer_are_moved(spark, lines, monkeypatch):
+    store = LayerStore(spark, new_work_dir(spark, "test-moves"))
+    store.commit(appends={"silver": lines})
+    moved, keep = [], shaping.keep_first_copies
+    monkeypatch.setattr(shaping, "keep_first_copies", lambda df, *a, **k: moved.append(df.count()) or keep(df, *a, **k))
+    assert [r.rows_dropped for r in maintenance.dedup_layers_in_store(store).collect()] == [0, 0, 1]
+    assert moved == [0, 2]  # raw, silver
+    monkeypatch.setattr(shaping, "MOST_SHARED", 0)
+    assert shaping.drop_stored_repeats(lines, shaping.CHARGE_KEY, ["line_id"]).count() == 100 and moved[2:] == [101]
+    edits = spark.sql("select 1L edit_id, 7L line_id, 'fun' category, 'typed' motivation, timestamp'2026-01-12' edited_at")
+    edited = maintenance.apply_ledger_edits(lines, edits)
+    assert [r.line_id for r in edited.where("edited").collect()] == [7] and edited.count() == 101
+    assert any("BroadcastHashJoin" in step and "LeftAnti" in step for step in plan(edited).splitlines())
