@@ -12,7 +12,7 @@ from ledgerlens.schemas import LAYER_SCHEMAS
 from ledgerlens.session import new_work_dir
 from ledgerlens.sources.layers import LayerStore
 from ledgerlens.streaming import ledger_stream
-from tests.fixtures import aliases, labels, ledger, line
+from tests.fixtures import aliases, labels, ledger, line, ts
 from tests.test_rebuild import bronze_lines
 
 
@@ -97,7 +97,8 @@ def test_only_repeated_and_edited_lines_of_a_stored_layer_are_moved(spark, lines
     assert moved == [0, 2]  # raw, silver
     monkeypatch.setattr(shaping, "MOST_SHARED", 0)
     assert shaping.drop_stored_repeats(lines, shaping.CHARGE_KEY, ["line_id"]).count() == 100 and moved[2:] == [101]
-    edits = spark.sql("select 1L edit_id, 7L line_id, 'fun' category, 'typed' motivation, timestamp'2026-01-12' edited_at")
+    edits = spark.createDataFrame([(1, 7, "fun", "typed", ts("2026-01-12"))],
+                                  "edit_id long, line_id long, category string, motivation string, edited_at timestamp")
     edited = maintenance.apply_ledger_edits(lines, edits)
     assert [r.line_id for r in edited.where("edited").collect()] == [7] and edited.count() == 101
     assert any("BroadcastHashJoin" in step and "LeftAnti" in step for step in plan(edited).splitlines())
